@@ -174,7 +174,8 @@ def change_log(batch: DataFrame, target: DataFrame, canon, order_keys: list[str]
         F.col("b._prev").isNotNull(),
         F.struct(*[canon(F.col(f"b._prev.{c}").cast("string")).alias(c) for c in UNIT_COLUMNS]),
     ).otherwise(canonical_struct("t", canon))
-    cur_canon = F.struct(*[canon(F.col(c).cast("string")).alias(c) for c in UNIT_COLUMNS])
+    cur = [F.col(c) if c in ("id", "unit_no") else F.col(f"b.{c}") for c in UNIT_COLUMNS]
+    cur_canon = F.struct(*[canon(v.cast("string")).alias(c) for v, c in zip(cur, UNIT_COLUMNS)])
     action = (
         F.when(F.col("b._prev").isNull() & F.col("t._in_target").isNull(), F.lit("inserted"))
         .when(~cur_canon.eqNullSafe(prev_canon), F.lit("updated"))

@@ -114,3 +114,15 @@ labelled AS (
 )"""
 
 CLEAN_COLS = UNIT_COLS + ", row_seq"
+
+
+def canonical(x: str) -> str:
+    """Comparison form of a text value in the legacy change log."""
+    t = trimmed(x)
+    return (
+        f"COALESCE("
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{8}}') THEN strftime(try_strptime({t}, '%Y%m%d'), '%Y-%m-%d') END, "
+        f"CASE WHEN regexp_full_match({t}, '{PLAIN}') THEN regexp_replace(regexp_replace("
+        f"CAST(round_even(TRY_CAST({t} AS DECIMAL(38,18)), 2) AS VARCHAR), '([.][0-9]*?)0+$', '\\1'), '[.]$', '') END, "
+        f"{t})"
+    )

@@ -14,12 +14,11 @@ from rentscope.operators.history import previous_dates
 from rentscope.plans.cleaning_sql import (
     CLEAN_COLS,
     CLEAN_CTE,
-    PLAIN,
     RAW_CTE,
     UNIT_COLS,
+    canonical,
     decimal_half_even,
     eight_digit_date,
-    trimmed,
     whole_int,
 )
 from rentscope.plans.common import (
@@ -134,17 +133,11 @@ def canonical_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct.select("raw", canonical_value(F.col("raw")).alias("canon"))
 
 
-_T = trimmed("raw")
 CANONICALIZE_VALUES_SQL = f"""WITH {RAW_CTE},
 vals AS (
   SELECT DISTINCT v AS raw FROM raw, unnest([{UNIT_COLS}]) AS t(v) WHERE v IS NOT NULL
 )
-SELECT raw, COALESCE(
-  CASE WHEN regexp_full_match({_T}, '[0-9]{{8}}') THEN strftime(try_strptime({_T}, '%Y%m%d'), '%Y-%m-%d') END,
-  CASE WHEN regexp_full_match({_T}, '{PLAIN}') THEN regexp_replace(regexp_replace(
-    CAST(round_even(TRY_CAST({_T} AS DECIMAL(38,18)), 2) AS VARCHAR), '([.][0-9]*?)0+$', '\\1'), '[.]$', '') END,
-  {_T}) AS canon
-FROM vals"""
+SELECT raw, {canonical("raw")} AS canon FROM vals"""
 
 
 def previous_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

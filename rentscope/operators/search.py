@@ -15,24 +15,22 @@ from pyspark.sql import functions as F
 from rentscope.schema import DATE_SORT_COLUMNS, LISTING_COLUMNS, TEXT_SORT_COLUMNS, UNIT_COLUMNS
 
 ANY = "X"
-# Exact bedroom choices and the at-least bucket, as offered by the dashboard.
-BED_CHOICES = ["0", "1", "2", "3", "4"]
+# At-least choices of the dashboard: label and bound, for bedrooms and bathrooms.
 BED_AT_LEAST = ("5+", 5)
-# Exact bathroom choices and the at-least bucket.
-BATH_CHOICES = ["1", "2"]
 BATH_AT_LEAST = ("3+", 3)
 
 
-def room_choices(value: Column, exact: list[str], at_least: tuple[str, int]) -> Column:
-    """Every dashboard choice a room count satisfies; a null count satisfies only ``X``."""
+def room_choices(value: Column, at_least: tuple[str, int]) -> Column:
+    """Every dashboard choice a room count satisfies.
+
+    ``X`` always; the whole part as text (1.5 baths satisfies ``1``); the
+    at-least label when the count reaches its bound. A null count satisfies
+    only ``X``.
+    """
     whole = F.floor(value).cast("bigint").cast("string")
     label, bound = at_least
     return F.filter(
-        F.array(
-            F.lit(ANY),
-            F.when(value.isNotNull() & whole.isin(*exact), whole),
-            F.when(value >= bound, F.lit(label)),
-        ),
+        F.array(F.lit(ANY), whole, F.when(value >= bound, F.lit(label))),
         lambda x: x.isNotNull(),
     )
 
@@ -40,8 +38,8 @@ def room_choices(value: Column, exact: list[str], at_least: tuple[str, int]) ->
 def match_rooms(units: DataFrame, searches: DataFrame) -> DataFrame:
     """Pairs of a saved search and a unit passing its bedroom and bathroom choices."""
     expanded = (
-        units.withColumn("_bed", F.explode(room_choices(F.col("unit_beds"), BED_CHOICES, BED_AT_LEAST)))
-        .withColumn("_bath", F.explode(room_choices(F.col("unit_baths"), BATH_CHOICES, BATH_AT_LEAST)))
+        units.withColumn("_bed", F.explode(room_choices(F.col("unit_beds"), BED_AT_LEAST)))
+        .withColumn("_bath", F.explode(room_choices(F.col("unit_baths"), BATH_AT_LEAST)))
     )
     s = searches.select(
         "search_id", F.col("beds").alias("_bed"), F.col("baths").alias("_bath"),

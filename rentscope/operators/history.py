@@ -77,12 +77,15 @@ def label_changes(today: DataFrame, previous_last: DataFrame | None) -> DataFram
     return joined.select("t.*", change.alias("change"))
 
 
-def label_history(clean: DataFrame) -> DataFrame:
+def label_history(clean: DataFrame, prev_map: DataFrame | None = None) -> DataFrame:
     """Label every cleaned row of every date against its date's previous date.
 
     Adds ``prev_date`` and ``change``. Rows of the first date are all new.
+    ``prev_map`` (``run_date``, ``prev_date``) fixes the previous dates when
+    ``clean`` holds only some of the stored dates; by default they come from
+    the dates present in ``clean``.
     """
-    dates = previous_dates(clean.select("snapshot_date").distinct())
+    dates = prev_map if prev_map is not None else previous_dates(clean.select("snapshot_date").distinct())
     with_prev = clean.join(dates.withColumnRenamed("run_date", "snapshot_date"), "snapshot_date")
     last = last_row_per_key(clean.select("snapshot_date", *UNIT_COLUMNS, "row_seq"), ["snapshot_date"])
     p = last.select(

@@ -26,7 +26,12 @@ from rentscope.schema import UNIT_COLUMNS, UNIT_TABLE_COLUMNS
 from rentscope.session import new_store_root
 from rentscope.sources.store import ListingStore
 from rentscope.sources.tables import listing_pages, raw_unit_rows
-from rentscope.plans.rankings import MANAGEMENT_RATINGS_SQL, NEIGHBORHOOD_PRICE_PER_SQFT_SQL
+from rentscope.plans.rankings import (
+    MANAGEMENT_RATINGS_HISTORY_SQL,
+    MANAGEMENT_RATINGS_SQL,
+    NEIGHBORHOOD_PRICE_HISTORY_SQL,
+    NEIGHBORHOOD_PRICE_PER_SQFT_SQL,
+)
 
 
 def fresh_store(spark: SparkSession, name: str) -> ListingStore:
@@ -107,6 +112,13 @@ UNION ALL
 SELECT 'neighborhood', neighborhood, avg_price_per_sqft, unit_count, ingested_at FROM n"""
 
 
+AGGREGATES_HISTORY_SQL = f"""WITH m AS ({MANAGEMENT_RATINGS_HISTORY_SQL}), n AS ({NEIGHBORHOOD_PRICE_HISTORY_SQL})
+SELECT 'management' AS kind, management AS group_name, CAST(avg_rating AS DECIMAL(12,2)) AS value,
+  rating_count AS group_count, ingested_at FROM m
+UNION ALL
+SELECT 'neighborhood', neighborhood, avg_price_per_sqft, unit_count, ingested_at FROM n"""
+
+
 def write_change_reports(spark: SparkSession, tables_dir: str, run_date: DateLike = None) -> DataFrame:
     """A date's new and updated reports written as headered CSV, then read back."""
     d = run_date_or_newest(spark, tables_dir, run_date)

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rentscope.functions.numbers import strip_edges
+from rentscope.functions.numbers import raw_literal, strip_edges_sql
 
 
-def eight_digit_date(c: Column) -> Column:
+def eight_digit_date_sql(x: str) -> str:
     """Text cut at the first ``.``, kept only as a real ``yyyyMMdd`` date.
 
     ``20250922.0`` gives 2025-09-22; ``2025-09-22``, ``20251341`` and ``nan`` give null.
     """
-    t = F.substring_index(strip_edges(c), ".", 1)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+    t = f"substring_index({strip_edges_sql(x)}, '.', 1)"
+    return f"CASE WHEN {t} RLIKE {raw_literal('^[0-9]{8}$')} THEN try_to_date({t}, 'yyyyMMdd') END"
+
+
+def eight_digit_date(x: str) -> Column:
+    return F.expr(eight_digit_date_sql(x))
 
 
 def month_day_label(label: Column, as_of: Column) -> Column:

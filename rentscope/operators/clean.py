@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.dates import eight_digit_date
+from rentscope.functions.dates import eight_digit_date_sql
 from rentscope.functions.numbers import (
-    canonical_number,
-    strip_edges,
-    to_decimal_half_even,
-    to_decimal_half_up,
-    to_whole_int,
+    canonical_number_sql,
+    decimal_half_even_sql,
+    decimal_half_up_sql,
+    raw_literal,
+    strip_edges_sql,
+    whole_int_sql,
 )
 from rentscope.schema import UNIT_COLUMNS
 
@@ -34,19 +35,25 @@ COLUMN_RULES: dict[str, tuple[str, tuple]] = {
 }
 
 
-def coerce(column: str, c: Column) -> Column:
-    """Apply the cleaning rule of ``column`` to a raw text column."""
+def coerce_sql(column: str, x: str | None = None) -> str:
+    """Spark SQL of the cleaning rule of ``column`` applied to the text expression ``x``."""
+    x = f"`{column}`" if x is None else x
     rule = COLUMN_RULES.get(column)
     if rule is None:
-        return c.cast("string")
+        return f"CAST({x} AS STRING)"
     kind, args = rule
     if kind == "integer":
-        return to_whole_int(c)
+        return whole_int_sql(x)
     if kind == "decimal_half_up":
-        return to_decimal_half_up(c, *args)
+        return decimal_half_up_sql(x, *args)
     if kind == "decimal_half_even":
-        return to_decimal_half_even(c, *args)
-    return eight_digit_date(c)
+        return decimal_half_even_sql(x, *args)
+    return eight_digit_date_sql(x)
+
+
+def coerce(column: str, x: str | None = None) -> Column:
+    """The cleaning rule of ``column`` applied to a raw text expression (default: that column)."""
+    return F.expr(coerce_sql(column, x))
 
 
 def dedupe_rows(raw: DataFrame, by_date: bool = True) -> DataFrame:
@@ -71,9 +78,9 @@ def dedupe_rows(raw: DataFrame, by_date: bool = True) -> DataFrame:
 
 def type_rows(rows: DataFrame) -> DataFrame:
     """Type every unit column by its rule; text columns pass through unchanged."""
-    typed = [coerce(c, F.col(c)).alias(c) for c in UNIT_COLUMNS]
-    others = [F.col(c) for c in rows.columns if c not in UNIT_COLUMNS]
-    return rows.select(*typed, *others)
+    typed = [f"{coerce_sql(c)} AS `{c}`" for c in UNIT_COLUMNS]
+    others = [f"`{c}`" for c in rows.columns if c not in UNIT_COLUMNS]
+    return rows.selectExpr(*typed, *others)
 
 
 def clean_rows(raw: DataFrame, by_date: bool = True) -> DataFrame:
@@ -98,13 +105,17 @@ def null_key_rows(clean: DataFrame) -> DataFrame:
     return clean.where(~has_key()).withColumn("reason", reason)
 
 
-def canonical_value(c: Column) -> Column:
-    """Comparison form of a value for the legacy change log.
+def canonical_value_sql(x: str) -> str:
+    """Comparison form of a text value for the legacy change log.
 
     Trimmed text; a valid 8-digit ``yyyyMMdd`` becomes its ISO date; a plain
     decimal becomes its shortest text rounded half to even at 2 places.
     """
-    t = strip_edges(c)
-    iso = F.when(t.rlike(r"^[0-9]{8}$"), F.date_format(F.try_to_date(t, "yyyyMMdd"), "yyyy-MM-dd"))
-    return F.coalesce(iso, canonical_number(t), t)
+    t = strip_edges_sql(x)
+    iso = (f"CASE WHEN {t} RLIKE {raw_literal('^[0-9]{8}$')} "
+           f"THEN date_format(try_to_date({t}, 'yyyyMMdd'), 'yyyy-MM-dd') END")
+    return f"coalesce({iso}, {canonical_number_sql(t)}, {t})"
+
 
+def canonical_value(x: str) -> Column:
+    return F.expr(canonical_value_sql(x))

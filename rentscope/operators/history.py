@@ -51,11 +51,11 @@ def last_row_per_key(rows: DataFrame, extra_keys: list[str] | None = None) -> Da
 
 
 def rows_differ(left: str, right: str, columns: list[str] | None = None) -> Column:
-    """True when any listed column differs between two struct-prefixed sides, null-safe."""
+    """True when any listed column differs between two aliased sides, null-safe."""
     columns = columns or UNIT_COLUMNS
-    a = F.struct(*[F.col(f"{left}.{c}") for c in columns])
-    b = F.struct(*[F.col(f"{right}.{c}") for c in columns])
-    return ~a.eqNullSafe(b)
+    a = ", ".join(f"{left}.`{c}`" for c in columns)
+    b = ", ".join(f"{right}.`{c}`" for c in columns)
+    return F.expr(f"NOT (struct({a}) <=> struct({b}))")
 
 
 def label_changes(today: DataFrame, previous_last: DataFrame | None) -> DataFrame:
@@ -87,7 +87,7 @@ def label_history(clean: DataFrame, prev_map: DataFrame | None = None) -> DataFr
     """
     dates = prev_map if prev_map is not None else previous_dates(clean.select("snapshot_date").distinct())
     with_prev = clean.join(dates.withColumnRenamed("run_date", "snapshot_date"), "snapshot_date")
-    last = last_row_per_key(clean.select("snapshot_date", *UNIT_COLUMNS, "row_seq"), ["snapshot_date"])
+    last = last_row_per_key(clean, ["snapshot_date"])
     p = last.select(
         F.col("snapshot_date").alias("_p_date"), *UNIT_COLUMNS
     ).withColumn("_seen", F.lit(True)).alias("p")
@@ -155,17 +155,19 @@ def upsert(batch_last: DataFrame, target: DataFrame, updated_at: Column) -> Data
     return joined.select(*cols)
 
 
-def canonical_struct(prefix: str, canon) -> Column:
-    """Canonical text of every unit column of a struct-prefixed side."""
-    return F.struct(*[canon(F.col(f"{prefix}.{c}").cast("string")).alias(c) for c in UNIT_COLUMNS])
+def _canon_struct(columns: list[str], canon_sql) -> str:
+    """SQL of a struct holding the canonical text of each given column expression."""
+    fields = ", ".join(f"'{name}', {canon_sql(f'CAST({expr} AS STRING)')}" for name, expr in columns)
+    return f"named_struct({fields})"
 
 
-def change_log(batch: DataFrame, target: DataFrame, canon, order_keys: list[str] | None = None) -> DataFrame:
+def change_log(batch: DataFrame, target: DataFrame, canon_sql, order_keys: list[str] | None = None) -> DataFrame:
     """Label batch rows ``inserted`` or ``updated`` against a current-state table.
 
     Rows are taken in ``order_keys`` order per key (default ``row_seq``). A row
     is compared with the key's previous batch row, else with the target row;
-    a row that changes nothing is dropped. Comparison uses ``canon`` forms.
+    a row that changes nothing is dropped. ``canon_sql`` maps the SQL of a
+    text value to the SQL of its comparison form.
     """
     order_keys = order_keys or ["row_seq"]
     w = Window.partitionBy("id", "unit_no").orderBy(*order_keys)
@@ -173,15 +175,14 @@ def change_log(batch: DataFrame, target: DataFrame, canon, order_keys: list[str]
     b = batch.withColumn("_prev", prev_struct)
     t = target.select(*UNIT_COLUMNS).withColumn("_in_target", F.lit(True))
     joined = b.alias("b").join(t.alias("t"), ["id", "unit_no"], "left")
-    prev_canon = F.when(
-        F.col("b._prev").isNotNull(),
-        F.struct(*[canon(F.col(f"b._prev.{c}").cast("string")).alias(c) for c in UNIT_COLUMNS]),
-    ).otherwise(canonical_struct("t", canon))
-    cur = [F.col(c) if c in ("id", "unit_no") else F.col(f"b.{c}") for c in UNIT_COLUMNS]
-    cur_canon = F.struct(*[canon(v.cast("string")).alias(c) for v, c in zip(cur, UNIT_COLUMNS)])
-    action = (
-        F.when(F.col("b._prev").isNull() & F.col("t._in_target").isNull(), F.lit("inserted"))
-        .when(~cur_canon.eqNullSafe(prev_canon), F.lit("updated"))
+    keys = ("id", "unit_no")
+    cur = _canon_struct([(c, f"`{c}`" if c in keys else f"b.`{c}`") for c in UNIT_COLUMNS], canon_sql)
+    prev = _canon_struct([(c, f"b._prev.`{c}`") for c in UNIT_COLUMNS], canon_sql)
+    state = _canon_struct([(c, f"t.`{c}`") for c in UNIT_COLUMNS], canon_sql)
+    action = F.expr(
+        f"CASE WHEN b._prev IS NULL AND t._in_target IS NULL THEN 'inserted' "
+        f"WHEN b._prev IS NOT NULL AND NOT ({cur} <=> {prev}) THEN 'updated' "
+        f"WHEN b._prev IS NULL AND NOT ({cur} <=> {state}) THEN 'updated' END"
     )
-    batch_cols = [F.col(c) if c in ("id", "unit_no") else F.col(f"b.{c}") for c in batch.columns]
+    batch_cols = [F.col(c) if c in keys else F.col(f"b.{c}") for c in batch.columns]
     return joined.select(*batch_cols, action.alias("action")).where(F.col("action").isNotNull())

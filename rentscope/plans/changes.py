@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.operators.clean import canonical_value
+from rentscope.operators.clean import canonical_value_sql
 from rentscope.operators.history import (
     NEW,
     UPDATED,
@@ -63,7 +63,7 @@ SELECT {CLEAN_COLS} FROM labelled WHERE snapshot_date = (SELECT d FROM params) A
 
 def daily_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New, updated and unchanged row counts of every stored date."""
-    counts = change_counts(label_history(clean_history(spark, tables_dir)))
+    counts = change_counts(label_history(clean_history(spark, tables_dir, reused=True)))
     return counts.select("snapshot_date", "prev_date", "row_count", "new_count", "updated_count", "unchanged_count")
 
 
@@ -77,7 +77,7 @@ FROM labelled GROUP BY snapshot_date, prev_date"""
 
 def change_reports_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The new and updated reports of every stored date, in one pass over the history."""
-    rows = label_history(clean_history(spark, tables_dir))
+    rows = label_history(clean_history(spark, tables_dir, reused=True))
     return rows.where(F.col("change").isin(NEW, UPDATED)).select(
         *UNIT_COLUMNS, "row_seq", F.col("change").alias("report"), "snapshot_date"
     )
@@ -89,7 +89,7 @@ SELECT {CLEAN_COLS}, change AS report, snapshot_date FROM labelled WHERE change
 
 def unit_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of a unit's price between consecutive stored dates."""
-    return price_changes(clean_history(spark, tables_dir))
+    return price_changes(clean_history(spark, tables_dir, reused=True))
 
 
 UNIT_PRICE_CHANGES_SQL = f"""WITH {CLEAN_CTE},
@@ -148,7 +148,7 @@ def upsert_change_log(spark: SparkSession, tables_dir: str, run_date: DateLike =
     """Each loaded row of a date labelled ``inserted`` or ``updated`` against the current state."""
     d = run_date_or_newest(spark, tables_dir, run_date)
     batch = loaded_snapshot(spark, tables_dir, d)
-    return change_log(batch, _state(spark, tables_dir), canonical_value)
+    return change_log(batch, _state(spark, tables_dir), canonical_value_sql)
 
 
 def _canon_cols(prefix: str) -> str:
@@ -222,5 +222,5 @@ FROM b FULL OUTER JOIN unit_state s ON b.id = s.id AND b.unit_no = s.unit_no"""
 def replay_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change log of every replayed batch, each judged against the state before it."""
     rows = replay_batches(spark, tables_dir)
-    return change_log(rows, _state(spark, tables_dir), canonical_value, ["snapshot_date", "row_seq"])
+    return change_log(rows, _state(spark, tables_dir), canonical_value_sql, ["snapshot_date", "row_seq"])
 

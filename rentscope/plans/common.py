@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rentscope.operators.clean import clean_rows, loaded_rows
 from rentscope.schema import UNIT_COLUMNS
-from rentscope.sources.tables import present_dates, raw_unit_rows
+from rentscope.session import shared_dir
+from rentscope.sources.tables import raw_dates, raw_unit_rows
 
 DateLike = dt.date | str | None
 
@@ -29,7 +30,7 @@ def as_date(value: dt.date | str) -> dt.date:
 
 def newest_date(spark: SparkSession, tables_dir: str) -> dt.date | None:
     """The greatest snapshot date with at least one raw row."""
-    row = present_dates(spark, tables_dir).agg(F.max("snapshot_date").alias("d")).first()
+    row = raw_dates(spark, tables_dir).agg(F.max("snapshot_date").alias("d")).first()
     return row["d"] if row else None
 
 
@@ -45,7 +46,7 @@ def run_date_or_newest(spark: SparkSession, tables_dir: str, run_date: DateLike)
 def previous_date(spark: SparkSession, tables_dir: str, run_date: dt.date) -> dt.date | None:
     """The greatest stored date strictly before ``run_date``, or None."""
     row = (
-        present_dates(spark, tables_dir)
+        raw_dates(spark, tables_dir)
         .where(F.col("snapshot_date") < F.lit(run_date))
         .agg(F.max("snapshot_date").alias("d"))
         .first()
@@ -59,10 +60,19 @@ def clean_snapshot(spark: SparkSession, tables_dir: str, run_date: dt.date) -> D
     return clean_rows(raw).select(*UNIT_COLUMNS, "row_seq")
 
 
-def clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned rows of every stored date, with ``snapshot_date``."""
+def clean_history(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """Cleaned rows of every stored date, with ``snapshot_date``.
+
+    With ``reused`` the rows are checkpointed into the shared folder first, for
+    jobs that read them more than once: the deduplicating shuffle of the raw
+    history then runs once instead of once per use.
+    """
     raw = raw_unit_rows(spark, tables_dir).drop("landed_at")
-    return clean_rows(raw).select(*UNIT_COLUMNS, "row_seq", "snapshot_date")
+    clean = clean_rows(raw).select(*UNIT_COLUMNS, "row_seq", "snapshot_date")
+    if reused:
+        shared_dir(spark)
+        clean = clean.checkpoint(eager=True)
+    return clean
 
 
 def loaded_snapshot(spark: SparkSession, tables_dir: str, run_date: dt.date) -> DataFrame:

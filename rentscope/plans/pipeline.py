@@ -74,10 +74,15 @@ def load_dates(
     source = raw_rows_frame(raw).where(F.col("snapshot_date").isin(needed))
     shared_dir(spark)
     # Cleaned once and checkpointed: every table below reads the checkpoint
-    # instead of re-reading and re-deduplicating the raw rows.
+    # instead of re-reading and re-deduplicating the raw rows. Range
+    # partitioning by (date, unit key, row) gives each task a contiguous slice
+    # of one or two dates, so each date partition is written as a few large
+    # files rather than one small file per task, and no single key can make a
+    # task larger than its share.
     clean = (
         clean_rows(source.drop("landed_at"))
         .select(*UNIT_COLUMNS, "row_seq", "snapshot_date")
+        .repartitionByRange("snapshot_date", "id", "unit_no", "row_seq")
         .checkpoint(eager=True)
     )
     in_batch = F.col("snapshot_date").isin(todo)

@@ -73,7 +73,7 @@ def coerce_price(spark: SparkSession, tables_dir: str, run_date: DateLike = None
     """Raw rent text of every row of a date and its number, rounded half to even."""
     d = run_date_or_newest(spark, tables_dir, run_date)
     raw = raw_unit_rows(spark, tables_dir, d)
-    return raw.select("row_seq", F.col("unit_price").alias("raw"), coerce("unit_price", F.col("unit_price")).alias("unit_price"))
+    return raw.select("row_seq", F.col("unit_price").alias("raw"), coerce("unit_price").alias("unit_price"))
 
 
 COERCE_NUMERIC_SQL = f"""WITH {RAW_CTE}
@@ -85,7 +85,7 @@ def coerce_building_counts(spark: SparkSession, tables_dir: str, run_date: DateL
     """Year built, building units and stories of every row of a date as nullable integers."""
     d = run_date_or_newest(spark, tables_dir, run_date)
     raw = raw_unit_rows(spark, tables_dir, d)
-    return raw.select("row_seq", *[coerce(c, F.col(c)).alias(c) for c in ("built", "units", "stories")])
+    return raw.select("row_seq", *[coerce(c).alias(c) for c in ("built", "units", "stories")])
 
 
 COERCE_INTEGER_SQL = f"""WITH {RAW_CTE}
@@ -97,7 +97,7 @@ def coerce_availability(spark: SparkSession, tables_dir: str, run_date: DateLike
     """Availability of every row of a date as a date, when it is a real ``yyyyMMdd``."""
     d = run_date_or_newest(spark, tables_dir, run_date)
     raw = raw_unit_rows(spark, tables_dir, d)
-    return raw.select("row_seq", coerce("unit_avail", F.col("unit_avail")).alias("unit_avail"))
+    return raw.select("row_seq", coerce("unit_avail").alias("unit_avail"))
 
 
 COERCE_DATE_SQL = f"""WITH {RAW_CTE}
@@ -130,7 +130,7 @@ def canonical_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_unit_rows(spark, tables_dir)
     values = raw.select(F.explode(F.array(*[F.col(c) for c in UNIT_COLUMNS])).alias("raw"))
     distinct = values.where(F.col("raw").isNotNull()).distinct()
-    return distinct.select("raw", canonical_value(F.col("raw")).alias("canon"))
+    return distinct.select("raw", canonical_value("raw").alias("canon"))
 
 
 CANONICALIZE_VALUES_SQL = f"""WITH {RAW_CTE},

@@ -4,8 +4,8 @@ Every table is a folder of Hive-style date partitions under one root in shared
 storage, for example ``unit/ingested_at=2025-09-20/``. Jobs write a set of
 dates in one distributed pass with dynamic partition overwrite, so rerunning
 a date replaces exactly that date's partition and leaves other dates alone.
-A date that ends up with no rows gets an empty partition written over it, so
-an earlier run's rows never survive a rerun.
+Partitions a rerun is about to replace are emptied first, so a date that now
+has no rows never keeps an earlier run's rows.
 
 Layout under the root:
 
@@ -100,23 +100,36 @@ class ListingStore:
             writer = writer.options(**CSV_WRITE)
         writer.save(self.path(table))
 
-    def _fill_empty(self, schema: T.StructType, table: str, column: str, dates, fmt: str, sub: str = ""):
-        """Write an empty partition for every date the last write left without one."""
+    def _write_empty(self, schema: T.StructType, target: str, fmt: str) -> None:
+        writer = self.spark.createDataFrame([], schema).write.mode("overwrite").format(fmt)
+        if fmt == "csv":
+            writer = writer.options(**CSV_WRITE)
+        writer.save(target)
+
+    def _clear_existing(self, schema: T.StructType, table: str, column: str, dates, fmt: str, sub: str = ""):
+        """Empty the stored partitions of ``dates`` before they are rewritten.
+
+        Dynamic overwrite replaces only the partitions that receive rows; a
+        date that now has none would otherwise keep an earlier run's rows.
+        First loads find no partitions and write nothing here.
+        """
         for d in dates:
             target = self.partition_path(table, column, d) + sub
             if path_exists(self.spark, target):
-                continue
-            empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("overwrite").format(fmt)
-            if fmt == "csv":
-                writer = writer.options(**CSV_WRITE)
-            writer.save(target)
+                self._write_empty(schema, target, fmt)
+
+    def _fill_missing(self, schema: T.StructType, table: str, column: str, dates, fmt: str, sub: str = ""):
+        """Write an empty partition for every date the last write left without one."""
+        for d in dates:
+            target = self.partition_path(table, column, d) + sub
+            if not path_exists(self.spark, target):
+                self._write_empty(schema, target, fmt)
 
     def write_dated(self, df: DataFrame, table: str, column: str, dates, fmt: str = "parquet"):
         """Replace the partitions of ``dates`` with the rows of ``df`` (partition column ``column``)."""
-        self._write(df, table, column, fmt)
         payload = T.StructType([f for f in df.schema.fields if f.name != column])
-        self._fill_empty(payload, table, column, dates, fmt)
+        self._clear_existing(payload, table, column, dates, fmt)
+        self._write(df, table, column, fmt)
 
     def read_dated(self, table: str, column: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
         full = T.StructType(list(schema.fields) + [T.StructField(column, T.DateType())])
@@ -186,9 +199,11 @@ class ListingStore:
     def write_reports(self, reports: DataFrame, dates) -> None:
         """New and updated reports per date; a report without rows is written header-only."""
         out = reports.select(*CLEAN_SCHEMA.fieldNames(), "snapshot_date", "report")
+        for kind in ("new", "updated"):
+            self._clear_existing(CLEAN_SCHEMA, "diffs", "snapshot_date", dates, "csv", sub=f"/report={kind}")
         self._write(out, "diffs", "snapshot_date", "csv", extra_parts=["report"])
         for kind in ("new", "updated"):
-            self._fill_empty(CLEAN_SCHEMA, "diffs", "snapshot_date", dates, "csv", sub=f"/report={kind}")
+            self._fill_missing(CLEAN_SCHEMA, "diffs", "snapshot_date", dates, "csv", sub=f"/report={kind}")
 
     def report_paths(self, d: dt.date) -> dict:
         base = self.partition_path("diffs", "snapshot_date", d)

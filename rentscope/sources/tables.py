@@ -29,11 +29,11 @@ def _aligned_raw(df: DataFrame) -> DataFrame:
     """Bind a raw layout to the 21 unit columns by name; absent ones become typed nulls."""
     present = set(df.columns)
     cols = [
-        (F.col(c) if c in present else F.lit(None)).cast("string").alias(c)
+        f"CAST(`{c}` AS STRING) AS `{c}`" if c in present else f"CAST(NULL AS STRING) AS `{c}`"
         for c in UNIT_COLUMNS
     ]
-    extra = [F.col(c) for c in ("snapshot_date", "row_seq", "landed_at") if c in present]
-    return df.select(*cols, *extra)
+    extra = [f"`{c}`" for c in ("snapshot_date", "row_seq", "landed_at") if c in present]
+    return df.selectExpr(*cols, *extra)
 
 
 def raw_unit_rows(
@@ -60,19 +60,18 @@ def raw_rows_frame(df: DataFrame) -> DataFrame:
     return _aligned_raw(df)
 
 
-def present_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct snapshot dates holding at least one raw row, as ``snapshot_date``."""
+def raw_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``snapshot_date`` of every raw row of both layouts (nulls dropped)."""
     parts = [
         read_table(spark, tables_dir, name).select("snapshot_date").where(F.col("snapshot_date").isNotNull())
         for name in RAW_TABLES
     ]
-    return parts[0].unionByName(parts[1]).distinct()
+    return parts[0].unionByName(parts[1])
 
 
-def latest_present_date(spark: SparkSession, tables_dir: str) -> Column:
-    """The newest present snapshot date as a scalar-subquery column."""
-    newest = present_dates(spark, tables_dir).agg(F.max("snapshot_date").alias("d"))
-    return newest.select("d").scalar()
+def present_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct snapshot dates holding at least one raw row, as ``snapshot_date``."""
+    return raw_dates(spark, tables_dir).distinct()
 
 
 def _as_date(value: dt.date | str | Column) -> Column:

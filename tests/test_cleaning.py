@@ -18,7 +18,7 @@ D1 = dt.date(2025, 9, 20)
 
 def values(spark, column, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
-    return [r[0] for r in df.select(coerce(column, F.col("v"))).collect()]
+    return [r[0] for r in df.select(coerce(column, "v")).collect()]
 
 
 def test_price_rounds_half_to_even(spark):
@@ -44,7 +44,7 @@ def test_eight_digit_dates(spark):
 
 def test_canonical_forms(spark):
     df = spark.createDataFrame([(t,) for t in ["20250922", "2.0", " a ", "007", "1.499", "2.675", "x 1"]], "v string")
-    got = [r[0] for r in df.select(canonical_value(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(canonical_value("v")).collect()]
     assert got == ["2025-09-22", "2", "a", "7", "1.5", "2.68", "x 1"]
 
 

@@ -224,3 +224,23 @@ def replay_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = replay_batches(spark, tables_dir)
     return change_log(rows, _state(spark, tables_dir), canonical_value_sql, ["snapshot_date", "row_seq"])
 
+
+
+def unit_listing_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each unit stays listed: first and last stored date and the dates it appears on.
+
+    One aggregation over the loaded history; partial counts are combined inside
+    each task, so a unit listed on every date costs one row per task.
+    """
+    loaded = clean_history(spark, tables_dir).where(F.col("id").isNotNull() & F.col("unit_no").isNotNull())
+    return loaded.groupBy("id", "unit_no").agg(
+        F.min("snapshot_date").alias("first_date"),
+        F.max("snapshot_date").alias("last_date"),
+        F.count_distinct("snapshot_date").alias("dates_listed"),
+    )
+
+
+UNIT_LISTING_SPANS_SQL = f"""WITH {CLEAN_CTE}
+SELECT id, unit_no, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date,
+  count(DISTINCT snapshot_date) AS dates_listed
+FROM loaded GROUP BY id, unit_no"""

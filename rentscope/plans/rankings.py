@@ -202,3 +202,36 @@ SELECT (SELECT d FROM params) AS snapshot_date,
   count(*) FILTER (WHERE snapshot_date <= (SELECT d FROM params) AND id IS NOT NULL AND unit_no IS NOT NULL) AS table_rows
 FROM labelled"""
 
+
+
+def neighborhood_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each neighborhood's rent per square foot from the previous stored date.
+
+    Joins each date's neighborhood figures to those of the previous stored
+    date (gaps allowed); neighborhoods missing on either date are left out.
+    """
+    from rentscope.operators.history import previous_dates
+
+    history = neighborhood_price_history(spark, tables_dir)
+    dates = previous_dates(history.select(F.col("ingested_at").alias("snapshot_date")).distinct())
+    cur = history.join(dates.withColumnRenamed("run_date", "ingested_at"), "ingested_at")
+    prev = history.select(
+        F.col("ingested_at").alias("prev_date"), "neighborhood",
+        F.col("avg_price_per_sqft").alias("prev_price_per_sqft"),
+    )
+    joined = cur.join(prev, ["prev_date", "neighborhood"])
+    return joined.select(
+        "neighborhood", F.col("ingested_at").alias("snapshot_date"), "prev_date",
+        "prev_price_per_sqft", F.col("avg_price_per_sqft").alias("price_per_sqft"),
+        (F.col("avg_price_per_sqft") - F.col("prev_price_per_sqft")).cast("decimal(13,2)").alias("change"),
+    )
+
+
+NEIGHBORHOOD_PRICE_TREND_SQL = _neighborhood_sql("TRUE", "snapshot_date") + """,
+present AS (SELECT snapshot_date AS run_date,
+  lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date FROM (SELECT DISTINCT snapshot_date FROM priced))
+SELECT c.neighborhood, c.snapshot_date, pr.prev_date, p.avg_price_per_sqft AS prev_price_per_sqft,
+  c.avg_price_per_sqft AS price_per_sqft,
+  CAST(c.avg_price_per_sqft - p.avg_price_per_sqft AS DECIMAL(13,2)) AS change
+FROM priced c JOIN present pr ON pr.run_date = c.snapshot_date
+JOIN priced p ON p.snapshot_date = pr.prev_date AND p.neighborhood = c.neighborhood"""

@@ -63,6 +63,7 @@ SQL_JOBS = [
     (rankings.top_management_by_date, rankings.TOP_MANAGEMENT_BY_DATE_SQL),
     (rankings.cheapest_neighborhoods_by_date, rankings.CHEAPEST_NEIGHBORHOODS_BY_DATE_SQL),
     (rankings.unit_counts, rankings.UNIT_COUNTS_SQL),
+    (rankings.neighborhood_price_trend, rankings.NEIGHBORHOOD_PRICE_TREND_SQL),
 ]
 
 

@@ -113,3 +113,19 @@ def test_diff_with_itself_is_empty_for_unique_keys(spark, tables_small):
     unique = today.join(keys, ["id", "unit_no"])
     labelled = label_changes(unique, last_row_per_key(unique))
     assert labelled.where(F.col("change") != "unchanged").count() == 0
+
+
+def test_replay_change_log_judges_each_date_against_the_state_before_it(spark, diff_folder):
+    log = {(r["snapshot_date"], r["unit_no"], r["row_seq"], r["action"])
+           for r in changes.replay_change_log(spark, diff_folder).collect()}
+    expected = {(P, k, i, "inserted") for i, k in enumerate(["same", "raised", "to_null", "nulls", "gone", "last_wins"])}
+    expected |= {(P, "last_wins", 6, "updated"), (T, "new", 0, "inserted"),
+                 (T, "raised", 2, "updated"), (T, "to_null", 3, "updated")}
+    assert log == expected
+
+
+def test_listing_spans(spark, diff_folder):
+    spans = {r["unit_no"]: (r["first_date"], r["last_date"], r["dates_listed"])
+             for r in changes.unit_listing_spans(spark, diff_folder).collect()}
+    assert spans["gone"] == (P, P, 1) and spans["same"] == (P, T, 2) and spans["new"] == (T, T, 1)
+    assert None not in spans

@@ -8,7 +8,7 @@ over those strings, so it is compiled with the rest of the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,16 +65,22 @@ def strip_unicode(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+# A page scan with fewer file splits than this is small enough to shuffle.
+SMALL_SCAN_SPLITS = 64
+
+
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Give the parse enough tasks.
+    """Give the parse enough tasks without moving large amounts of HTML.
 
-    Large page tables already arrive in many file splits and are parsed where
-    they are read. A small table (fewer splits than the cluster has cores) is
-    spread round-robin first, which moves little data and keeps cores busy.
+    Large page tables arrive in many file splits and are parsed where they are
+    read: no shuffle of page bodies. Only a small scan (a few splits, fewer
+    than the cluster's cores) is spread round-robin first, which moves little
+    data and keeps every core parsing.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
+    splits = pages.rdd.getNumPartitions()
+    if splits < min(cores, SMALL_SCAN_SPLITS):
+        return pages.repartition(min(cores, SMALL_SCAN_SPLITS))
     return pages
 
 
@@ -264,13 +270,16 @@ def unit_rows(plans: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def latest_fetch_per_url(pages: DataFrame, url: Column, order: list[str]) -> DataFrame:
+def latest_fetch_per_url(pages: DataFrame, url: Column, order: list[str], fetch_id: str = "fetch_id") -> DataFrame:
     """Keep each URL's latest fetch by ``order`` (descending); the rest are dropped.
 
-    The window groups the fetches of one URL on one day, a handful of rows.
+    The latest fetch id per URL is a ``max_by`` aggregate, combined inside each
+    task first, so a URL fetched very often does not land in one task; rows
+    are then kept by a semi-join on the unique fetch id.
     """
-    w = Window.partitionBy(url).orderBy(*[F.col(c).desc() for c in order])
-    return pages.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    ranked = F.struct(*[F.col(c) for c in order])
+    keep = pages.groupBy(url.alias("_url")).agg(F.max_by(F.col(fetch_id), ranked).alias("_keep"))
+    return pages.join(keep, pages[fetch_id] == keep["_keep"], "left_semi")
 
 
 def raw_text_columns(units: DataFrame) -> list[Column]:

@@ -165,14 +165,16 @@ def change_log(batch: DataFrame, target: DataFrame, canon_sql, order_keys: list[
     """Label batch rows ``inserted`` or ``updated`` against a current-state table.
 
     Rows are taken in ``order_keys`` order per key (default ``row_seq``). A row
-    is compared with the key's previous batch row, else with the target row;
+    is compared with the key's previous batch row (found without putting a
+    hot key into one task, see :func:`previous_in_order`), else with the target row;
     a row that changes nothing is dropped. ``canon_sql`` maps the SQL of a
     text value to the SQL of its comparison form.
     """
+    from rentscope.operators.ordering import previous_in_order
+
     order_keys = order_keys or ["row_seq"]
-    w = Window.partitionBy("id", "unit_no").orderBy(*order_keys)
-    prev_struct = F.lag(F.struct(*[F.col(c) for c in UNIT_COLUMNS])).over(w)
-    b = batch.withColumn("_prev", prev_struct)
+    row = F.struct(*[F.col(c) for c in UNIT_COLUMNS])
+    b = previous_in_order(batch, ["id", "unit_no"], order_keys, row, "_prev")
     t = target.select(*UNIT_COLUMNS).withColumn("_in_target", F.lit(True))
     joined = b.alias("b").join(t.alias("t"), ["id", "unit_no"], "left")
     keys = ("id", "unit_no")

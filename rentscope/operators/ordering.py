@@ -57,3 +57,48 @@ def numbered(
     keep = [F.col(c) for c in df.columns]
     return out.select(*keep, pos.alias(name))
 
+
+
+def previous_in_order(
+    df: DataFrame,
+    key_cols: list[str],
+    order: list[str],
+    value: Column,
+    name: str = "_prev",
+) -> DataFrame:
+    """Add ``name`` = ``value`` of the row before each row of its key, in ``order``.
+
+    The same result as ``lag(value)`` over a window partitioned by the key, but
+    a key holding a large share of the rows is not put into one task: rows
+    are range-partitioned by (key, order), so a hot key spans several tasks.
+    Each task takes the previous row within its own slice; the first row of a
+    slice takes the last row of the same key in the slice before, found in a
+    small table with one row per (task, key). ``order`` must be unique within a key.
+    """
+    from rentscope.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    keyed = (
+        df.withColumn("_v", value)
+        .repartitionByRange(*key_cols, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    slice_keys = ["_part"] + key_cols
+    w_local = Window.partitionBy(*slice_keys).orderBy(*order)
+    local = keyed.withColumn("_local_prev", F.lag("_v").over(w_local)).withColumn(
+        "_first", F.row_number().over(w_local) == 1
+    )
+    order_struct = F.struct(*[F.col(c) for c in order])
+    ends = keyed.groupBy(*slice_keys).agg(F.max_by(F.col("_v"), order_struct).alias("_last_v"))
+    w_slices = Window.partitionBy(*key_cols).orderBy("_part")
+    carried = ends.withColumn("_carry", F.lag("_last_v").over(w_slices)).select(
+        *[F.col(c).alias(f"_c{i}") for i, c in enumerate(slice_keys)], "_carry"
+    )
+    cond = None
+    for i, c in enumerate(slice_keys):
+        part = F.col(c).eqNullSafe(F.col(f"_c{i}"))
+        cond = part if cond is None else cond & part
+    joined = local.join(carried, cond, "left")
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_local_prev"))
+    return joined.select(*[F.col(c) for c in df.columns], prev.alias(name))

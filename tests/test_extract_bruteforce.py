@@ -135,7 +135,7 @@ def test_extraction_matches_python_rules(spark, tables_small, tables_odd, which)
     folder = tables_small if which == "small" else tables_odd
     listing = spark.read.parquet(f"{folder}/listing_pages.parquet")
     days = sorted({r["d"] for r in listing.selectExpr("to_date(fetched_at) AS d").distinct().collect()})
-    for day in days[:3]:
+    for day in days:
         fetched = [
             (r["fetch_id"], r["url"], r["html"], r["fetched_at"])
             for r in listing.where(f"to_date(fetched_at) = DATE '{day.isoformat()}'").collect()

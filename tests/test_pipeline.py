@@ -119,3 +119,13 @@ def test_dashboard_from_store_uses_newest_date(spark, tables_small):
     assert len(dates) == 1
     assert board.top_management.count() <= 5
     assert board.units.where(F.col("unit_no").isNull()).count() == 0
+
+
+def test_daily_job_skips_a_day_without_pages(spark, tables_small):
+    from rentscope.sources.tables import listing_pages
+
+    store = fresh(spark)
+    result = pipeline.run_daily(spark, store, listing_pages(spark, tables_small),
+                                raw_unit_rows(spark, tables_small), dt.date(2020, 1, 1))
+    assert result.raw_rows == 0 and result.load.loaded == []
+    assert os.listdir(store.root) == []

@@ -244,3 +244,16 @@ UNIT_LISTING_SPANS_SQL = f"""WITH {CLEAN_CTE}
 SELECT id, unit_no, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date,
   count(DISTINCT snapshot_date) AS dates_listed
 FROM loaded GROUP BY id, unit_no"""
+
+
+def unit_rent_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's cleaned rent on every stored date it is listed (its last row of the date)."""
+    loaded = clean_history(spark, tables_dir).where(F.col("id").isNotNull() & F.col("unit_no").isNotNull())
+    last = last_row_per_key(loaded.select("snapshot_date", "id", "unit_no", "unit_price", "row_seq"), ["snapshot_date"])
+    return last.select("id", "unit_no", "snapshot_date", "unit_price")
+
+
+UNIT_RENT_HISTORY_SQL = f"""WITH {CLEAN_CTE}
+SELECT id, unit_no, snapshot_date, unit_price FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date, id, unit_no ORDER BY row_seq DESC) AS rn FROM loaded
+) WHERE rn = 1"""

@@ -235,3 +235,34 @@ SELECT c.neighborhood, c.snapshot_date, pr.prev_date, p.avg_price_per_sqft AS pr
   CAST(c.avg_price_per_sqft - p.avg_price_per_sqft AS DECIMAL(13,2)) AS change
 FROM priced c JOIN present pr ON pr.run_date = c.snapshot_date
 JOIN priced p ON p.snapshot_date = pr.prev_date AND p.neighborhood = c.neighborhood"""
+
+
+def management_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each management company's rating from the previous stored date.
+
+    Companies rated on both a date and the stored date before it; a null
+    rating on either side gives a null change.
+    """
+    from rentscope.operators.history import previous_dates
+
+    history = management_ratings_history(spark, tables_dir)
+    dates = previous_dates(history.select(F.col("ingested_at").alias("snapshot_date")).distinct())
+    cur = history.join(dates.withColumnRenamed("run_date", "ingested_at"), "ingested_at")
+    prev = history.select(
+        F.col("ingested_at").alias("prev_date"), "management", F.col("avg_rating").alias("prev_rating"),
+    )
+    joined = cur.join(prev, ["prev_date", "management"])
+    return joined.select(
+        "management", F.col("ingested_at").alias("snapshot_date"), "prev_date", "prev_rating",
+        F.col("avg_rating").alias("rating"),
+        (F.col("avg_rating") - F.col("prev_rating")).cast("decimal(5,2)").alias("change"),
+    )
+
+
+MANAGEMENT_RATING_TREND_SQL = _management_sql("TRUE", "snapshot_date") + """,
+present AS (SELECT snapshot_date AS run_date,
+  lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date FROM (SELECT DISTINCT snapshot_date FROM rated))
+SELECT c.management, c.snapshot_date, pr.prev_date, p.avg_rating AS prev_rating, c.avg_rating AS rating,
+  CAST(c.avg_rating - p.avg_rating AS DECIMAL(5,2)) AS change
+FROM rated c JOIN present pr ON pr.run_date = c.snapshot_date
+JOIN rated p ON p.snapshot_date = pr.prev_date AND p.management = c.management"""

@@ -94,6 +94,7 @@ SQL_JOBS = [
     (changes.upsert_change_log, changes.UPSERT_CHANGE_LOG_SQL),
     (changes.upsert_replay, changes.UPSERT_REPLAY_SQL),
     (changes.unit_listing_spans, changes.UNIT_LISTING_SPANS_SQL),
+    (changes.unit_rent_history, changes.UNIT_RENT_HISTORY_SQL),
 ]
 
 

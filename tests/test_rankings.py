@@ -64,6 +64,7 @@ SQL_JOBS = [
     (rankings.cheapest_neighborhoods_by_date, rankings.CHEAPEST_NEIGHBORHOODS_BY_DATE_SQL),
     (rankings.unit_counts, rankings.UNIT_COUNTS_SQL),
     (rankings.neighborhood_price_trend, rankings.NEIGHBORHOOD_PRICE_TREND_SQL),
+    (rankings.management_rating_trend, rankings.MANAGEMENT_RATING_TREND_SQL),
 ]
 
 

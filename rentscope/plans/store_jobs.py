@@ -165,6 +165,8 @@ def write_raw_snapshot(spark: SparkSession, tables_dir: str, fetch_date: DateLik
     d = fetch_date_or_newest(spark, tables_dir, fetch_date)
     store = fresh_store(spark, "raw")
     rows = extract_units(listing_pages(spark, tables_dir), d).units
+    if rows.isEmpty():
+        return rows.select(*UNIT_COLUMNS, "row_seq")
     store.write_raw(rows.withColumn("snapshot_date", date_lit(d)), [d])
     back = store.read_raw().where(F.col("snapshot_date") == date_lit(d))
     return back.select(*UNIT_COLUMNS, "row_seq")

@@ -9,6 +9,7 @@ the same tables as loading it once.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 from dataclasses import dataclass
 
@@ -42,11 +43,12 @@ def stored_dates(raw: DataFrame) -> list[dt.date]:
 
 
 def previous_of(dates: list[dt.date], all_dates: list[dt.date]) -> dict[dt.date, dt.date | None]:
+    """The greatest stored date strictly before each of ``dates``, or None."""
     ordered = sorted(set(all_dates))
     out = {}
     for d in dates:
-        earlier = [x for x in ordered if x < d]
-        out[d] = earlier[-1] if earlier else None
+        i = bisect.bisect_left(ordered, d)
+        out[d] = ordered[i - 1] if i > 0 else None
     return out
 
 

@@ -12,6 +12,7 @@ loss or duplicates.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,9 @@ def dates_to_rebuild(changed: list[dt.date], all_dates: list[dt.date]) -> list[d
     ordered = sorted(set(all_dates))
     out = set(changed)
     for d in changed:
-        later = [x for x in ordered if x > d]
-        if later:
-            out.add(later[0])
+        i = bisect.bisect_right(ordered, d)
+        if i < len(ordered):
+            out.add(ordered[i])
     return sorted(out)
 
 

@@ -13,6 +13,7 @@ from rentscope.operators import extract as X
 from rentscope.operators.ordering import numbered
 from rentscope.plans.common import as_date, date_lit
 from rentscope.schema import UNIT_COLUMNS
+from rentscope.session import shared_dir
 from rentscope.sources.tables import listing_pages, search_pages
 
 DateLike = dt.date | str | None
@@ -184,7 +185,11 @@ def extract_units(pages: DataFrame, fetch_date: dt.date) -> Extraction:
 
     ``row_seq`` numbers the rows from 0 in fetch, plan and unit order.
     """
-    parsed = parsed_listing_pages(_fetched_on(pages, fetch_date))
+    shared_dir(pages.sparkSession)
+    # Checkpointed right after the parse: the latest-fetch choice, the reject
+    # list and the numbering (whose range sampling is a job of its own) all read
+    # the parsed fields, and each page body must be parsed a single time.
+    parsed = parsed_listing_pages(_fetched_on(pages, fetch_date)).checkpoint(eager=True)
     latest = X.latest_fetch_per_url(parsed, F.col("url"), ["fetched_us", "fetch_id"])
     rejected = latest.where(F.col("reason").isNotNull()).select("fetch_id", "url", "reason")
     kept = latest.where(F.col("reason").isNull())

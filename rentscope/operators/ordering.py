@@ -18,13 +18,16 @@ def numbered(
     order: list[Column],
     group_cols: list[str] | None = None,
     name: str = "position",
+    materialized: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row within its group in ``order``.
 
     ``order`` must make the order total (end it with a unique column), so that
     positions do not depend on partitioning. The sorted rows are checkpointed
     once, so the counts and the numbering see the same partition layout even
-    if a task is retried.
+    if a task is retried. The range sort samples its input in a job of its
+    own, so an input that is costly to compute is checkpointed first; pass
+    ``materialized=True`` when it is already cheap to read again.
     """
     group_cols = group_cols or []
     sort_cols = [F.col(g).asc_nulls_first() for g in group_cols] + order
@@ -32,8 +35,9 @@ def numbered(
     from rentscope.session import shared_dir
 
     shared_dir(spark)
+    source = df if materialized else df.checkpoint(eager=True)
     sorted_rows = (
-        df.orderBy(*sort_cols)
+        source.orderBy(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -69,7 +69,7 @@ def extract(spark, htmls):
     return folder
 
 
-def test_reference_page_gives_the_known_row(spark):
+def test_template_page_gives_the_known_row(spark):
     folder = extract(spark, [page_html()])
     (row,) = pages.extract_listing_units(spark, folder, FETCHED.date()).collect()
     got = [row[c] for c in row.__fields__]

@@ -194,6 +194,33 @@ class ListingStore:
         payload = T.StructType([f for f in NEIGHBORHOOD_SCHEMA.fields if f.name != "ingested_at"])
         return self.read_dated("top_neighborhood", "ingested_at", payload)
 
+    # ---- serving tables -------------------------------------------------------------------
+
+    def init_tables(self) -> None:
+        """Create the unit history and both aggregate tables, empty, where they do not exist.
+
+        Existing tables are kept as they are: their dates are replaced one by
+        one by the loads, never dropped wholesale.
+        """
+        for table, schema in (
+            ("unit", UNIT_TABLE_SCHEMA),
+            ("top_management", MANAGEMENT_SCHEMA),
+            ("top_neighborhood", NEIGHBORHOOD_SCHEMA),
+        ):
+            if not path_exists(self.spark, self.path(table)):
+                self._write(self.spark.createDataFrame([], schema), table, "ingested_at", "parquet")
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the serving tables to SQL as temporary views; returns their names."""
+        views = {
+            "unit": self.read_units(),
+            "top_management": self.read_management(),
+            "top_neighborhood": self.read_neighborhood(),
+        }
+        for name, df in views.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + name for name in views]
+
     # ---- change reports -------------------------------------------------------------------
 
     def write_reports(self, reports: DataFrame, dates) -> None:

@@ -129,3 +129,21 @@ def test_daily_job_skips_a_day_without_pages(spark, tables_small):
                                 raw_unit_rows(spark, tables_small), dt.date(2020, 1, 1))
     assert result.raw_rows == 0 and result.load.loaded == []
     assert os.listdir(store.root) == []
+
+
+def test_serving_tables_answer_sql(spark, tables_small):
+    store = fresh(spark)
+    store.init_tables()
+    names = store.register_views("served_")
+    assert spark.sql("SELECT count(*) AS n FROM served_unit").first()["n"] == 0
+    raw = raw_unit_rows(spark, tables_small)
+    newest = pipeline.stored_dates(raw)[-1]
+    pipeline.replay_date(spark, store, raw, newest)
+    store.register_views("served_")
+    top = spark.sql(
+        "SELECT neighborhood FROM served_top_neighborhood "
+        "WHERE ingested_at = (SELECT max(ingested_at) FROM served_unit) "
+        "ORDER BY avg_price_per_sqft, neighborhood LIMIT 5"
+    ).collect()
+    assert names == ["served_unit", "served_top_management", "served_top_neighborhood"]
+    assert 0 < len(top) <= 5

@@ -130,3 +130,18 @@ def test_listing_spans(spark, diff_folder):
              for r in changes.unit_listing_spans(spark, diff_folder).collect()}
     assert spans["gone"] == (P, P, 1) and spans["same"] == (P, T, 2) and spans["new"] == (T, T, 1)
     assert None not in spans
+
+
+def test_results_ignore_partitioning(spark, tables_odd):
+    def rows(df):
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    results = []
+    for parts in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            results.append((rows(changes.change_reports_history(spark, tables_odd)),
+                            rows(changes.upsert_change_log(spark, tables_odd))))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]

@@ -257,3 +257,31 @@ UNIT_RENT_HISTORY_SQL = f"""WITH {CLEAN_CTE}
 SELECT id, unit_no, snapshot_date, unit_price FROM (
   SELECT *, row_number() OVER (PARTITION BY snapshot_date, id, unit_no ORDER BY row_seq DESC) AS rn FROM loaded
 ) WHERE rn = 1"""
+
+
+def price_drop_alerts(spark: SparkSession, tables_dir: str, share: str = "0.10") -> DataFrame:
+    """Units whose rent fell by at least ``share`` of the previous stored date's rent.
+
+    Built on the price changes of the whole history; both prices must be set.
+    ``share`` is a decimal fraction given as text, so the test stays exact.
+    """
+    changed = price_changes(clean_history(spark, tables_dir, reused=True))
+    keep = 1 - F.lit(share).cast("decimal(5,4)")
+    dropped = changed.where(
+        F.col("old_price").isNotNull() & F.col("new_price").isNotNull()
+        & (F.col("new_price") <= F.col("old_price") * keep)
+    )
+    return dropped.select(
+        "id", "unit_no", "snapshot_date", "prev_date", "old_price", "new_price",
+        (F.col("old_price") - F.col("new_price")).cast("decimal(11,2)").alias("price_drop"),
+    )
+
+
+PRICE_DROP_ALERTS_SQL = UNIT_PRICE_CHANGES_SQL.replace(
+    "WHERE p.unit_price IS DISTINCT FROM c.unit_price",
+    "WHERE p.unit_price IS NOT NULL AND c.unit_price IS NOT NULL\n"
+    "  AND c.unit_price <= p.unit_price * (1 - CAST('0.10' AS DECIMAL(5,4)))",
+).replace(
+    "CAST(c.unit_price - p.unit_price AS DECIMAL(11,2)) AS delta",
+    "CAST(p.unit_price - c.unit_price AS DECIMAL(11,2)) AS price_drop",
+)

@@ -95,6 +95,7 @@ SQL_JOBS = [
     (changes.upsert_replay, changes.UPSERT_REPLAY_SQL),
     (changes.unit_listing_spans, changes.UNIT_LISTING_SPANS_SQL),
     (changes.unit_rent_history, changes.UNIT_RENT_HISTORY_SQL),
+    (changes.price_drop_alerts, changes.PRICE_DROP_ALERTS_SQL),
 ]
 
 
@@ -145,3 +146,17 @@ def test_results_ignore_partitioning(spark, tables_odd):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_price_drop_alerts(spark):
+    # Made-up prices: a 10% drop (kept), a 5% drop (not), a rise and a vanished price.
+    def r(d, seq, unit_no, price):
+        return raw_row(d, seq, id="p1", url="u", unit_no=unit_no, unit_beds="1", unit_price=price)
+
+    rows = [r(P, 0, "ten", "1000"), r(T, 0, "ten", "900"), r(P, 1, "five", "1000"), r(T, 1, "five", "950"),
+            r(P, 2, "up", "1000"), r(T, 2, "up", "1200"), r(P, 3, "gone", "1000"), r(T, 3, "gone", None)]
+    folder = write_tables(spark, raw=rows)
+    got = [(x["unit_no"], x["price_drop"]) for x in changes.price_drop_alerts(spark, folder).collect()]
+    assert got == [("ten", Decimal("100.00"))]
+    assert [x["unit_no"] for x in changes.price_drop_alerts(spark, folder, "0.05").orderBy("unit_no").collect()] == [
+        "five", "ten"]

@@ -22,7 +22,7 @@ from rentscope.session import shared_dir
 
 MAX_EPOCHS = 3
 SEED = 17
-SLOTS = 1 << 16
+MOST_SOURCES_SENT = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -87,7 +87,7 @@ def mixed(
     slots = rows.groupBy("source", "_slot").agg(F.sum("size").alias("_slot_size")).checkpoint()
     sizes = slots.groupBy("source").agg(F.sum("_slot_size").alias("source_size"))
     weights = cycling_weights(sizes) if weights is None else weights
-    plan = targets(_by_source(sizes, weights), max_epochs)
+    plan = targets(_by_source(sizes, weights), max_epochs).checkpoint()
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(epochs + 1e-12)
     plan = plan.withColumn("_whole", whole).withColumn(
@@ -104,7 +104,9 @@ def mixed(
         .groupBy("source")
         .agg(F.max(F.struct("_slot", "_left")).alias("_last"))
     )
-    placed = _by_source(rows, _by_source(plan, last, "left").drop("weight", "_rest"))
+    plan = _by_source(plan, last, "left").drop("weight", "_rest").checkpoint()
+    # Sent to every task while it is small; a corpus with very many sources shuffles instead.
+    placed = _by_source(rows, F.broadcast(plan) if plan.count() <= MOST_SOURCES_SENT else plan)
 
     slot = F.coalesce(F.col("_last._slot"), F.lit(-1))
     in_order = Window.partitionBy("source", "_slot").orderBy("_order", "doc_id")

@@ -64,70 +64,102 @@ def targets(sizes: DataFrame, max_epochs: float = MAX_EPOCHS) -> DataFrame:
     return sizes.withColumn("_level", level).withColumn("target", share).drop("_level")
 
 
-def mixed(
-    sized: DataFrame,
-    weights: DataFrame | None = None,
-    max_epochs: float = MAX_EPOCHS,
-    seed: int = SEED,
+def _order(seed: int) -> Column:
+    """A document's place in the random order; the upper bits are its slot."""
+    return F.xxhash64(F.lit(seed), "doc_id", "size")
+
+
+def _slot(seed: int) -> Column:
+    return F.shiftrightunsigned(_order(seed), 48).cast("int")
+
+
+def mix_plan(
+    sized: DataFrame, weights: DataFrame | None = None, max_epochs: float = MAX_EPOCHS, seed: int = SEED
 ) -> DataFrame:
-    """Plan the mix of documents given as ``doc_id``, ``source`` and ``size`` in words.
+    """What the mix takes of each source of documents given as ``doc_id``, ``source`` and ``size`` in words.
 
     ``weights`` has a positive ``weight`` per ``source``; by default they cycle.
-    Returns the input rows with ``source_size``, ``target``, ``repeats`` (whole
-    repetitions), ``part`` (words of one further repetition, for at most one
-    document of each source) and ``taken``, all words together. A null source is
-    a source of its own. Rows that agree in everything share their place in the
-    random order, are taken alike up to the part, and count one by one.
+    A row per source: ``source_size``, ``target``, ``whole`` repetitions of
+    every document, and the ``last`` slot that is repeated once more with the
+    words left for it; slots before it are repeated, those after it aren't.
     """
     shared_dir(sized.sparkSession)
-    order = F.xxhash64(F.lit(seed), "doc_id", "size")
-    rows = sized.select("doc_id", "source", "size", order.alias("_order")).withColumn(
-        "_slot", F.shiftrightunsigned("_order", 48).cast("int")
-    ).checkpoint()
-    slots = rows.groupBy("source", "_slot").agg(F.sum("size").alias("_slot_size")).checkpoint()
-    sizes = slots.groupBy("source").agg(F.sum("_slot_size").alias("source_size"))
+    slots = (
+        sized.select("source", "size", _slot(seed).alias("slot"))
+        .groupBy("source", "slot").agg(F.sum("size").alias("slot_size")).checkpoint()
+    )
+    sizes = slots.groupBy("source").agg(F.sum("slot_size").alias("source_size"))
     weights = cycling_weights(sizes) if weights is None else weights
-    plan = targets(_by_source(sizes, weights), max_epochs).checkpoint()
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    whole = F.floor(epochs + 1e-12)
-    plan = plan.withColumn("_whole", whole).withColumn(
-        "_rest", F.round(F.col("target") - F.col("_whole") * F.col("source_size")).cast("long")
+    rest = F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")
+    plan = (
+        targets(_by_source(sizes, weights), max_epochs)
+        .withColumn("whole", F.floor(epochs + 1e-12).cast("int"))
+        .withColumn("rest", rest)
+        .checkpoint()
     )
-
-    # The slot of each source in which one more repetition reaches the target, and the words left for it.
-    earlier = Window.partitionBy("source").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    left = F.col("_rest") - F.coalesce(F.sum("_slot_size").over(earlier), F.lit(0))
+    earlier = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("rest") - F.coalesce(F.sum("slot_size").over(earlier), F.lit(0))
     last = (
-        _by_source(slots, plan.select("source", "_rest"))
-        .withColumn("_left", left)
-        .where("_left > 0")
+        _by_source(slots, plan.select("source", "rest"))
+        .withColumn("left", left)
+        .where("left > 0")
         .groupBy("source")
-        .agg(F.max(F.struct("_slot", "_left")).alias("_last"))
+        .agg(F.max(F.struct("slot", "left")).alias("last"))
     )
-    plan = _by_source(plan, last, "left").drop("weight", "_rest").checkpoint()
+    return _by_source(plan, last, "left").drop("weight", "rest").checkpoint()
+
+
+def shares(sized: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add what the plan takes of each document to ``doc_id``, ``source``, ``size`` and other columns.
+
+    Adds the columns of the plan, ``repeats`` (whole repetitions), ``part``
+    (words of one further repetition, for at most one document of each source)
+    and ``taken``, all words together. Each row counts by itself, repeated ones
+    too. A null source is a source of its own.
+    """
     # Sent to every task while it is small; a corpus with very many sources shuffles instead.
-    placed = _by_source(rows, F.broadcast(plan) if plan.count() <= MOST_SOURCES_SENT else plan)
-
-    slot = F.coalesce(F.col("_last._slot"), F.lit(-1))
-    in_order = Window.partitionBy("source", "_slot").orderBy("_order", "doc_id")
-    taken_before = F.coalesce(F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    room = F.greatest(F.col("_last._left") - taken_before, F.lit(0))
-    sorted_slot = placed.where(F.col("_slot") == slot).withColumn("_more", F.least(room, F.col("size")))
-    others = placed.where(F.col("_slot") != slot).withColumn(
-        "_more", F.when(F.col("_slot") < slot, F.col("size")).otherwise(F.lit(0).cast("long"))
+    placed = _by_source(sized, F.broadcast(plan) if plan.count() <= MOST_SOURCES_SENT else plan)
+    placed = placed.withColumn("_order", _order(seed)).withColumn("_slot", _slot(seed))
+    last = F.coalesce(F.col("last.slot"), F.lit(-1))
+    before = (
+        Window.partitionBy("source", "_slot").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    room = F.greatest(F.col("last.left") - F.coalesce(F.sum("size").over(before), F.lit(0)), F.lit(0))
+    sorted_slot = placed.where(F.col("_slot") == last).withColumn("_more", F.least(room, F.col("size")))
+    others = placed.where(F.col("_slot") != last).withColumn(
+        "_more", F.when(F.col("_slot") < last, F.col("size")).otherwise(F.lit(0).cast("long"))
     )
     once_more = (F.col("_more") == F.col("size")) & (F.col("size") > 0)
-    return others.unionByName(sorted_slot).select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("_whole") + once_more.cast("int")).alias("repeats"),
-        F.when(once_more, 0).otherwise(F.col("_more")).cast("long").alias("part"),
-        (F.col("_whole") * F.col("size") + F.col("_more")).cast("long").alias("taken"),
+    return (
+        others.unionByName(sorted_slot)
+        .withColumn("repeats", F.col("whole") + once_more.cast("int"))
+        .withColumn("part", F.when(once_more, 0).otherwise(F.col("_more")).cast("int"))
+        .withColumn("taken", F.col("whole") * F.col("size") + F.col("_more"))
+        .drop("_order", "_slot", "_more", "whole", "last")
     )
 
 
+def mixed(docs: DataFrame) -> DataFrame:
+    """The mix itself: the rows of ``docs`` as often as it takes them, their columns unchanged.
+
+    The one document of a source that is taken in part has its text cut after as many words.
+    """
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
+    found = shares(sized, mix_plan(sized.select("doc_id", "source", "size")))
+    words = F.regexp_extract_all(F.col("row.text"), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    cut = F.col("row").withField("text", F.array_join(F.slice(words, F.lit(1), F.col("part")), ""))
+    partly = F.when(F.col("part") > 0, F.array(cut)).otherwise(F.array_repeat("row", F.lit(0)))
+    rows = F.concat(F.array_repeat("row", F.col("repeats")), partly)
+    return found.select(F.explode(rows).alias("row")).select("row.*")
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
+    shared_dir(spark)
     sized = documents(spark, tables_dir, "doc_id", "source", "text").select(
         "doc_id", "source", word_count(F.col("text")).alias("size")
+    ).checkpoint()
+    return shares(sized, mix_plan(sized)).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "repeats", "part"
     )
-    return mixed(sized).select("doc_id", "size", "source_size", "target", "taken", "source", "repeats", "part")

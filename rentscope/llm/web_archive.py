@@ -24,7 +24,7 @@ from rentscope.sources.tables import read_table
 
 LEAST_REVISITED_BYTES = 100
 RANGE_BYTES = 8 << 20
-READ_BYTES = 1 << 16
+READ_BYTES = 1 << 14
 GZIP = b"\x1f\x8b\x08"
 VERSION = b"WARC/1.1\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -74,7 +74,7 @@ def records_in_range(file, start: int, end: int) -> Iterator[bytes]:
         at = base + found
         if at >= end:
             return
-        whole, after = unpacked(file, data[found:], at)
+        whole, after = unpacked(file, data[found : found + READ_BYTES], at)
         if whole is None:
             at += 1
         else:

@@ -82,24 +82,54 @@ def serialised_model(pieces: list[bytes]) -> bytes:
     return b"".join(listed) + _field(2, trainer) + _field(3, as_it_is)
 
 
-class Codec:
-    """Encodes texts to ids and decodes ids to bytes.
+class ChunkEncoder:
+    """Encodes texts by chunks whose ids are remembered.
 
     A pre-token always starts at a single space between two other characters,
     so a text is first cut there, and the ids of each such chunk, which holds
     one or a few pre-tokens, are remembered. Texts with other white space next
-    to a space are cut by the split pattern alone.
+    to a space are encoded as one chunk.
     """
 
+    def __init__(self):
+        self.known: dict[str, bytes] = {}
+
+    def packed_ids(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk as packed 32-bit numbers."""
+        raise NotImplementedError
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        cut = [t.split(" ") for t in texts]
+        new = set().union(*(c[1:] for c in cut)).difference(self.known)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+            new = set().union(*(c[1:] for c in cut))
+        unsafe = {c for c in new if not c or c[0].isspace() or c[-1].isspace()}
+        new = list(new - unsafe)
+        self.known.update(zip(new, self.packed_ids([" " + c for c in new])))
+        for i, c in enumerate(cut):
+            if unsafe and not unsafe.isdisjoint(c[1:]) or c[0][-1:].isspace():
+                cut[i] = [texts[i]]
+        first = self.packed_ids([c[0] for c in cut])
+        return [
+            np.frombuffer(ids + b"".join(map(self.known.__getitem__, c[1:])), np.uint32)
+            for ids, c in zip(first, cut)
+        ]
+
+
+class Codec(ChunkEncoder):
+    """Encodes texts to ids and decodes ids to bytes with the sentencepiece model of a vocabulary."""
+
     def __init__(self, pieces: list[bytes]):
+        super().__init__()
         self.pieces = pieces
         self.numbers = [str(i) for i in range(len(pieces))]
         self.split = regex.compile(SPLIT).findall
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=serialised_model(pieces))
-        self.known: dict[str, bytes] = {}
 
-    def _merged(self, chunks: list[str]) -> list[bytes]:
-        """The packed ids of each chunk; a character outside the model keeps its pre-tokens apart."""
+    def packed_ids(self, chunks: list[str]) -> list[bytes]:
+        """Merge each chunk's pre-tokens; a character outside the model keeps them apart."""
         split, characters, unknown = self.split, codecs.charmap_decode, len(self.pieces)
         apart = [
             characters(c.encode(), "strict", AS_CHARACTER)[0]
@@ -113,25 +143,6 @@ class Codec:
             for ids in found
         ]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        cut = [t.split(" ") for t in texts]
-        new = set().union(*(c[1:] for c in cut)).difference(self.known)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            new = set().union(*(c[1:] for c in cut))
-        unsafe = {c for c in new if not c or c[0].isspace() or c[-1].isspace()}
-        new = list(new - unsafe)
-        self.known.update(zip(new, self._merged([" " + c for c in new])))
-        whole = [i for i, c in enumerate(cut) if unsafe and not unsafe.isdisjoint(c[1:]) or c[0][-1:].isspace()]
-        for i in whole:
-            cut[i] = [texts[i]]
-        first = self._merged([c[0] for c in cut])
-        return [
-            np.frombuffer(ids + b"".join(map(self.known.__getitem__, c[1:])), np.uint32)
-            for ids, c in zip(first, cut)
-        ]
-
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids.tolist()))
 

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm.bpe_codec import in_groups
+from rentscope.llm.bpe_codec import ChunkEncoder, in_groups
 from rentscope.llm.shared_files import new_folder, open_file, write_new
-from rentscope.llm.text import U64, documents, encoded_texts, map_batches
+from rentscope.llm.text import U64, documents, encoded_texts
 from rentscope.session import shared_dir
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -37,7 +38,9 @@ LOWEST_STATE = U64(1 << 31)
 WORD_BITS = U64(32)
 BLOCK_IDS = 1 << 18
 CODERS = 512
-FILE_IDS = 1 << 24
+FILE_IDS = 1 << 22
+CHUNKS_AT_ONCE = 20_000
+ROWS_AT_ONCE = 200
 
 
 def frequencies(ids: np.ndarray) -> np.ndarray:
@@ -132,6 +135,25 @@ def read_file(data: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
         yield None if key == -(2**63) else key, ids[end - size : end]
 
 
+class TokenizerEncoder(ChunkEncoder):
+    """Encodes chunks with a byte-level tokenizer; special tokens in a text are ordinary text."""
+
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True
+
+    def packed_ids(self, chunks: list[str]) -> list[bytes]:
+        out = []
+        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
+            found = self.tokenizer.encode_batch_fast(chunks[at : at + CHUNKS_AT_ONCE], add_special_tokens=False)
+            out.extend(array("I", f.ids).tobytes() for f in found)
+        return out
+
+
 def write_token_files(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every row's whole text and write the ids in ascending order of ``key``, null first.
 
@@ -144,11 +166,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, key: str = "doc_id", tex
     sent = spark.sparkContext.broadcast(vocabulary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(sent.value)
-        tokenizer.encode_special_tokens = True
+        encoder = TokenizerEncoder(sent.value)
         names, ids, waiting, number = [], [], 0, 0
 
         def finished() -> pa.RecordBatch:
@@ -159,9 +177,9 @@ def write_token_files(docs: DataFrame, vocabulary: str, key: str = "doc_id", tex
         for batch in batches:
             keys = iter(batch.column(0).to_pylist())
             for group in in_groups(encoded_texts(batch.column(1))):
-                for found in tokenizer.encode_batch_fast(group, add_special_tokens=False):
+                for found in encoder.encode(group):
                     names.append(next(keys))
-                    ids.append(np.array([*found.ids, END_ID], np.uint32))
+                    ids.append(np.append(found, np.uint32(END_ID)))
                     waiting += len(ids[-1])
                 if waiting >= FILE_IDS:
                     yield finished()
@@ -173,10 +191,17 @@ def write_token_files(docs: DataFrame, vocabulary: str, key: str = "doc_id", tex
     return ordered.mapInArrow(write, "path string, place long, ids long, bytes long").checkpoint()
 
 
-def read_token_files(files: DataFrame) -> DataFrame:
-    """Each document of the files: ``doc_id``, ``start`` (ids of all documents before it), ``ids``."""
+def from_token_files(files: DataFrame, schema: str, row: Callable[[int | None, int, np.ndarray], tuple]) -> DataFrame:
+    """``row(doc_id, start, ids)`` of each document; ``start`` counts the ids of all documents before it."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import _parse_datatype_string
+
     before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     placed = files.select("path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("first"))
+    kinds = to_arrow_schema(_parse_datatype_string(schema))
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], names=kinds.names)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,19 +210,22 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     data = file.read()
                 rows = []
                 for name, ids in read_file(data):
-                    rows.append({"doc_id": name, "start": start, "ids": ids})
+                    rows.append(row(name, start, ids))
                     start += len(ids)
-                    if len(rows) == 1000:
-                        yield pa.RecordBatch.from_pylist(rows, ROWS)
+                    if len(rows) == ROWS_AT_ONCE:
+                        yield batch_of(rows)
                         rows = []
                 if rows:
-                    yield pa.RecordBatch.from_pylist(rows, ROWS)
+                    yield batch_of(rows)
 
-    spread = placed.repartition(max(1, files.count()), "path")
-    return spread.mapInArrow(read, "doc_id long, start long, ids array<long>")
+    return placed.repartition(max(1, files.count()), "path").mapInArrow(read, schema)
 
 
-ROWS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.list_(pa.int64()))])
+def read_token_files(files: DataFrame) -> DataFrame:
+    """Each document of the files: ``doc_id``, ``start`` and its ``ids``."""
+    return from_token_files(
+        files, "doc_id long, start long, ids array<int>", lambda name, start, ids: (name, start, ids.astype(np.int32))
+    )
 
 
 def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,12 +234,8 @@ def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)) as file:
         vocabulary = file.read()
     files = write_token_files(documents(spark, tables_dir, "doc_id", "text"), vocabulary)
-
-    def check(batch):
-        ids = [np.asarray(x, "<u4") for x in batch.column(2).to_numpy(zero_copy_only=False)]
-        return {
-            "doc_id": batch.column(0), "start": batch.column(1),
-            "n_tokens": [len(x) for x in ids], "ids_crc32": [zlib.crc32(x.tobytes()) for x in ids],
-        }
-
-    return map_batches(read_token_files(files), check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return from_token_files(
+        files,
+        "doc_id long, start long, n_tokens long, ids_crc32 long",
+        lambda name, start, ids: (name, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())),
+    )

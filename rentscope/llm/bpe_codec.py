@@ -98,6 +98,10 @@ class ChunkEncoder:
         """The ids of each chunk as packed 32-bit numbers."""
         raise NotImplementedError
 
+    def packed_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it; words hold no spaces and neither start nor end with white space."""
+        return self.packed_ids([" " + w for w in words])
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         cut = [t.split(" ") for t in texts]
@@ -107,7 +111,7 @@ class ChunkEncoder:
             new = set().union(*(c[1:] for c in cut))
         unsafe = {c for c in new if not c or c[0].isspace() or c[-1].isspace()}
         new = list(new - unsafe)
-        self.known.update(zip(new, self.packed_ids([" " + c for c in new])))
+        self.known.update(zip(new, self.packed_words(new)))
         for i, c in enumerate(cut):
             if unsafe and not unsafe.isdisjoint(c[1:]) or c[0][-1:].isspace():
                 cut[i] = [texts[i]]

@@ -18,6 +18,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ BLOCK_IDS = 1 << 18
 CODERS = 512
 FILE_IDS = 1 << 22
 CHUNKS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 1_000
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 ROWS_AT_ONCE = 200
 
 
@@ -145,6 +148,9 @@ class TokenizerEncoder(ChunkEncoder):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        pieces = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(pieces.values()) + 1, bool)
+        self.opens_word[[i for piece, i in pieces.items() if piece[0] == SPACE]] = True
 
     def packed_ids(self, chunks: list[str]) -> list[bytes]:
         out = []
@@ -153,6 +159,23 @@ class TokenizerEncoder(ChunkEncoder):
             out.extend(array("I", f.ids).tobytes() for f in found)
         return out
 
+    def packed_words(self, words: list[str]) -> list[bytes]:
+        """Encode many words as one text; the ids of a word start at the piece that starts with its space."""
+        out = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            text = " " + " ".join(words[at : at + WORDS_AT_ONCE])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = [*(4 * np.flatnonzero(self.opens_word[ids])).tolist(), 4 * len(ids)]
+            packed = ids.tobytes()
+            out.extend(packed[a:b] for a, b in zip(ends, ends[1:]))
+        return out
+
+
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: str) -> TokenizerEncoder:
+    """The encoder of a vocabulary, kept with its remembered chunks for the tasks of one Python worker."""
+    return TokenizerEncoder(vocabulary)
+
 
 def write_token_files(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every row's whole text and write the ids in ascending order of ``key``, null first.
@@ -166,7 +189,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, key: str = "doc_id", tex
     sent = spark.sparkContext.broadcast(vocabulary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenizerEncoder(sent.value)
+        encoder = encoder_of(sent.value)
         names, ids, waiting, number = [], [], 0, 0
 
         def finished() -> pa.RecordBatch:

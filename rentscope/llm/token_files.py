@@ -77,7 +77,8 @@ def encode_block(ids: np.ndarray, table: np.ndarray) -> bytes:
         full = state >= own << U64(31 - BITS + 32)
         words.append(state[full].astype(np.uint32))
         state[full] >>= WORD_BITS
-        state = (state // own << U64(BITS)) + state % own + start
+        whole = state // own
+        state = (whole << U64(BITS)) + (state - whole * own) + start
     stream = np.concatenate(words[::-1] or [np.empty(0, np.uint32)])
     head = np.array([len(ids), coders, len(stream), zlib.crc32(ids.astype("<u4").tobytes())], "<u4")
     return head.tobytes() + state.astype("<u8").tobytes() + stream.astype("<u4").tobytes()

@@ -37,8 +37,10 @@ MAGIC = b"TIDS"
 BITS = 20
 LOWEST_STATE = U64(1 << 31)
 WORD_BITS = U64(32)
-BLOCK_IDS = 1 << 18
-CODERS = 512
+BLOCK_IDS = 1 << 20
+# Coders of a block; each stores a state of 8 bytes, so short blocks have fewer.
+CODERS = 2048
+IDS_PER_CODER = 128
 FILE_IDS = 1 << 22
 CHUNKS_AT_ONCE = 20_000
 WORDS_AT_ONCE = 1_000
@@ -64,7 +66,7 @@ def frequencies(ids: np.ndarray) -> np.ndarray:
 
 def encode_block(ids: np.ndarray, table: np.ndarray) -> bytes:
     """One block; coder k codes ids k, k + coders, and so on."""
-    coders = min(CODERS, max(1, len(ids)))
+    coders = min(CODERS, len(ids) // IDS_PER_CODER + 1)
     steps = -(-len(ids) // coders)
     rows = np.full(steps * coders, ids[0] if len(ids) else 0, np.int64)
     rows[: len(ids)] = ids

@@ -26,6 +26,7 @@ UNKNOWN = "und"
 # Training sample: documents per language, and segments from each, spread over its text.
 SAMPLE_DOCUMENTS = 600
 SAMPLE_SEGMENTS = 6
+SHARES = 64
 STEPS = 300
 BATCH = 128
 RATE = 0.01
@@ -188,18 +189,19 @@ def training_segments(docs: DataFrame, key: str, text: str, language: str) -> Da
     """Segments of a bounded sample of documents for each language.
 
     The documents with the smallest hashes of ``key`` are taken, so the sample
-    doesn't depend on how the rows are partitioned. Ids are chosen before any text is read.
+    doesn't depend on how the rows are partitioned. They are chosen in two rounds,
+    so that no task gets candidates from all partitions. The ids chosen, at most
+    ``SAMPLE_DOCUMENTS`` a language, are sent to the texts, which stay where they are read.
     """
-    ranked = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
-    chosen = (
-        docs.where(F.col(language).isNotNull() & F.col(key).isNotNull() & (F.length(text) > 0))
-        .select(key, language)
-        .withColumn("_place", F.row_number().over(ranked))
-        .where(F.col("_place") <= SAMPLE_DOCUMENTS)
-        .select(F.col(key).alias("_key"))
-        .distinct()
-    )
-    sample = docs.join(chosen, F.col(key) == F.col("_key"), "left_semi").where(F.col(language).isNotNull())
+    def smallest(rows: DataFrame, *group: str) -> DataFrame:
+        ranked = Window.partitionBy(*group).orderBy(F.xxhash64(key), key)
+        return rows.withColumn("_place", F.row_number().over(ranked)).where(F.col("_place") <= SAMPLE_DOCUMENTS)
+
+    labelled = docs.where(F.col(language).isNotNull() & F.col(key).isNotNull() & (F.length(text) > 0))
+    shares = labelled.select(key, language, (F.spark_partition_id() % SHARES).alias("_share"))
+    chosen = smallest(smallest(shares, language, "_share"), language).select(F.col(key).alias("_key")).distinct()
+    sample = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key"), "left_semi")
+    sample = sample.where(F.col(language).isNotNull())
 
     def cut(batch):
         names, parts = [], []

@@ -58,7 +58,11 @@ def parsed_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enumerate_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered result page URLs announced by each fetched first search page."""
-    first = parsed_search_pages(spark, tables_dir).where(F.col("url").endswith("/1/"))
+    return announced_pages(parsed_search_pages(spark, tables_dir))
+
+
+def announced_pages(parsed: DataFrame) -> DataFrame:
+    first = parsed.where(F.col("url").endswith("/1/"))
     per_day = first.groupBy(
         F.regexp_replace("url", "1/$", "").alias("search_url"), "fetch_date"
     ).agg(F.max("page_count").alias("n"))
@@ -79,8 +83,11 @@ def harvest_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each date's listing links from the enumerated search pages that were fetched."""
-    parsed = parsed_search_pages(spark, tables_dir)
-    wanted = enumerate_search_pages(spark, tables_dir).select("page_url", "fetch_date")
+    return announced_links(parsed_search_pages(spark, tables_dir))
+
+
+def announced_links(parsed: DataFrame) -> DataFrame:
+    wanted = announced_pages(parsed).select("page_url", "fetch_date")
     links = parsed.select(
         F.col("url").alias("page_url"), "fetch_date", F.explode("links").alias("link")
     )
@@ -234,3 +241,49 @@ def read_pages(spark: SparkSession, tables_dir: str, fetch_date: DateLike = None
     d = fetch_date_or_newest(spark, tables_dir, fetch_date)
     links = crawl_listing_links(spark, tables_dir).where(F.col("fetch_date") == date_lit(d))
     return pair_links_with_pages(links, listing_pages(spark, tables_dir), d).pages
+
+
+# ---- coverage -----------------------------------------------------------------------------
+
+
+def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch date, how many announced pages and links were fetched and what became of the fetched pages.
+
+    Every page is parsed once; only its URLs, reason and number of units are kept for the counts.
+    """
+    shared_dir(spark)
+    searches = parsed_search_pages(spark, tables_dir).select("url", "fetch_date", "page_count", "links").checkpoint()
+    unit_count = F.aggregate("plans", F.lit(0), lambda n, plan: n + F.coalesce(F.size(plan["units"]), F.lit(0)))
+    fetches = all_listing_pages(spark, tables_dir).select(
+        "url", "fetch_date",
+        F.struct("fetched_us", "fetch_id").alias("at"),
+        F.struct(F.col("reason").isNotNull().alias("rejected"), F.coalesce(unit_count, F.lit(0)).alias("units")).alias("page"),
+    )
+    latest = fetches.groupBy("fetch_date", "url").agg(F.max_by("page", "at").alias("page")).checkpoint()
+
+    def marked(rows: DataFrame, url: str, fetched: DataFrame) -> DataFrame:
+        """``rows`` with ``there``: whether their URL was fetched on their date."""
+        found = fetched.select("fetch_date", F.col("url").alias(url), F.lit(True).alias("there"))
+        return rows.join(found, ["fetch_date", url], "left")
+
+    search_urls = searches.select("fetch_date", X.strip_unicode(F.col("url")).alias("url")).distinct()
+    results = announced_pages(searches).withColumn("page_url", X.strip_unicode(F.col("page_url")))
+    kept = ~F.col("page.rejected")
+    by_date = [
+        marked(results, "page_url", search_urls).groupBy("fetch_date").agg(
+            F.count("*").alias("result_pages"), F.count("there").alias("result_pages_fetched")
+        ),
+        marked(announced_links(searches), "link", latest).groupBy("fetch_date").agg(
+            F.count("*").alias("links"), F.count("there").alias("links_fetched")
+        ),
+        latest.groupBy("fetch_date").agg(
+            F.count("*").alias("pages"),
+            F.count_if(~kept).alias("pages_rejected"),
+            F.count_if(kept & (F.col("page.units") == 0)).alias("pages_empty"),
+            F.sum(F.when(kept, F.col("page.units"))).alias("unit_rows"),
+        ),
+    ]
+    out = searches.select("fetch_date").union(latest.select("fetch_date")).distinct()
+    for counts in by_date:
+        out = out.join(counts, "fetch_date", "left")
+    return out.select("fetch_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in out.columns[1:]])

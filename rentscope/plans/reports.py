@@ -1,4 +1,4 @@
-"""Jobs that report on the whole stored history: unit versions, typical rents,
+"""Jobs that report on the whole stored history: unit versions, typical and expected rents,
 losses in cleaning, and the news for each saved search."""
 
 from __future__ import annotations
@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from rentscope.operators import search
 from rentscope.operators.clean import COLUMN_RULES, coerce_sql, dedupe_rows
 from rentscope.operators.history import last_row_per_key, previous_dates
+from rentscope.operators.rents import with_expected_rent
 from rentscope.plans.cleaning_sql import _TYPED, CLEAN_CTE, UNIT_COLS
+from rentscope.plans.changes import latest_units
 from rentscope.plans.common import clean_history, clean_snapshot, newest_date, previous_date, run_date_or_newest
 from rentscope.plans.dashboard import _RENT, _ROOMS
 from rentscope.schema import UNIT_COLUMNS
+from rentscope.session import shared_dir
 from rentscope.sources.tables import present_dates, raw_unit_rows, saved_searches
 
 
@@ -103,6 +106,19 @@ FROM placed WHERE unit_price IS NOT NULL
 GROUP BY snapshot_date, level, city, state, neighborhood, unit_beds"""
 
 
+def expected_rents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each currently listed unit should rent for, judged by all other units, and how far its rent is from that."""
+    shared_dir(spark)
+    listed = latest_units(spark, tables_dir)
+    found = with_expected_rent(listed, clean_history(spark, tables_dir))
+    gap = F.col("unit_price").cast("double") - F.col("expected_rent")
+    return found.select(
+        "row_seq", "id", "unit_no", "unit_price",
+        F.col("expected_rent").cast("decimal(10,2)").alias("expected_rent"),
+        gap.cast("decimal(11,2)").alias("gap"),
+    )
+
+
 def cleaning_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every stored date and column: values filled, values that cleaning turned to null, the commonest of those."""
     raw = dedupe_rows(raw_unit_rows(spark, tables_dir).drop("landed_at"))

@@ -51,8 +51,9 @@ def test_crawl_coverage(spark, tables, request):
         }
 
 
-def test_expected_rents_are_close(spark, tables_small):
-    rows = reports.expected_rents(spark, tables_small).collect()
+@pytest.mark.parametrize("tables", ["tables_small", "tables_odd"])
+def test_expected_rents_are_close(spark, tables, request):
+    rows = reports.expected_rents(spark, request.getfixturevalue(tables)).collect()
     assert len({r["row_seq"] for r in rows}) == len(rows)
     priced = [r for r in rows if r["unit_price"] is not None]
     middle = sorted(r["unit_price"] for r in priced)[len(priced) // 2]

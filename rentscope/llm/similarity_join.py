@@ -193,10 +193,12 @@ def connecting_links(names: np.ndarray, sizes: np.ndarray, tokens: list[np.ndarr
 def similar_sets(shared: DataFrame, percent: int) -> DataFrame:
     """Links between similar sets that are not equal, enough to connect each group of them."""
     missing = F.col("size") - F.ceil(F.lit(percent) * F.col("size") / 100)
+    # A set too small to lack a token can still lie whole in a larger one.
+    differs = F.col("size") * (100 - percent) >= percent
     candidates = (
         shared.groupBy("set", "size")
         .agg(F.sort_array(F.collect_list(F.struct("held", "token"))).alias("shared"))
-        .where((F.size("shared") >= F.col("size") - missing) & (missing > 0))
+        .where((F.size("shared") >= F.col("size") - missing) & differs)
         .select("set", "size", F.col("shared.token").alias("tokens"), F.col("shared.held").alias("held"))
         .checkpoint()
     )

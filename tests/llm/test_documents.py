@@ -37,6 +37,38 @@ def test_similarity_join(documents, rows):
     }
 
 
+@pytest.mark.parametrize("words, percent, least", [(3, 90, 9), (5, 80, 4)])
+def test_small_set_inside_a_larger_one(spark, words, percent, least):
+    def text(name, tokens):
+        return " ".join(f"{name}{i}" for i in range(tokens + words - 1))
+
+    # Sets of ``least`` and one more token are just similar; with one token less they are not.
+    texts = [text("a", least), text("a", least + 1), text("b", least - 1), text("b", least)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in similarity_join.linked_texts(docs, words=words, percent=percent).collect()}
+    assert [found[i]["n_shingles"] for i in range(4)] == [least, least + 1, least - 1, least]
+    assert [found[i]["component_id"] for i in range(4)] == [0, 0, 2, 3]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("size", [4, 5, 9, 10, 11])
+def test_small_sets_share_an_index_entry(size, percent):
+    if not similarity_join.may_differ(size, percent):
+        return
+    for held in (2, 200):  # rare and frequent tokens
+        for more_held in (1, 2, 200, 300):
+            for at in range(size + 1):
+                whole = np.arange(size + 1).astype(np.uint64)
+                counts = np.full(size + 1, held)
+                counts[at] = more_held
+                order = np.lexsort((whole, counts))
+                larger = order[counts[order] > 1]
+                part = order[order != at]
+                a = similarity_join.index_entries(size, whole[part], counts[part], percent)
+                b = similarity_join.index_entries(size + 1, whole[larger], counts[larger], percent)
+                assert len(np.intersect1d(a, b))
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_an_index_entry(percent):
     random = np.random.default_rng(percent)

@@ -46,17 +46,24 @@ ENDS = {
 SCOPES = frozenset("table ul ol dl div section article aside nav header footer main form blockquote body".split())
 
 # Elements and words in class, id or role that mark what is never part of an article, or usually isn't or is.
-NEVER_ELEMENTS = frozenset("nav footer aside form button select textarea menu dialog label".split())
+NEVER_ELEMENTS = frozenset("nav footer aside button select textarea menu dialog label".split())
 NEVER_WORDS = frozenset(
     "nav navigation navbar menu menubar footer sidebar ad ads advert adverts advertisement advertising sponsor "
     "sponsored promo promotion banner cookie cookies consent gdpr notice notices alert popup modal overlay comment "
     "comments disqus reply replies respond share sharing social related recommended newsletter subscribe signup "
     "login search breadcrumb breadcrumbs pagination pager widget toolbar copyright contentinfo complementary".split()
 )
+# Those of the words that name places where an inner article is not the page's own, either.
+OTHER_ARTICLES = frozenset(
+    "comment comments disqus reply replies respond related recommended navigation contentinfo complementary".split()
+)
+# Names that tell what a page has or lacks, not what the element is.
+LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+", re.I)
 USUALLY_NOT = frozenset("header masthead meta tags byline author toc hidden".split())
 USUALLY = frozenset("article main content post entry story body text prose".split())
 
-NEVER, CONTENT_AROUND, OTHER_AROUND = -8.0, 3.0, -2.0
+# What is marked counts almost as never, but an article in it starts afresh: the mark may be on the page's wrapper.
+NEVER, MARKED, CONTENT_AROUND, OTHER_AROUND = -8.0, -7.5, 3.0, -2.0
 BASE, PER_WORD, MOST_FOR_WORDS, LINKS, SENTENCE, HEADING = -0.8, 0.06, 2.4, -3.0, 0.6, 0.8
 CLOSENESS = 1.2
 UNITS = 100
@@ -88,11 +95,19 @@ def surroundings(name: str, attributes: str, outer: float) -> float:
             if key == "hidden" or key == "aria-hidden" and value == "true" or "display:none" in value.replace(" ", ""):
                 return NEVER
             if key != "style":
-                words.update(w.lower() for w in WORD_IN_NAME.findall(value))
-    if words & NEVER_WORDS:
+                words.update(w.lower() for w in WORD_IN_NAME.findall(LAYOUT.sub("", value)))
+    if words & OTHER_ARTICLES:
         return NEVER
-    if name in ("article", "main") or words & USUALLY:
+    if words & NEVER_WORDS and name != "main" or name == "form" and outer == CONTENT_AROUND:
+        return MARKED
+    if name in ("article", "main"):
+        return CONTENT_AROUND
+    if outer == MARKED:
+        return MARKED
+    if words & USUALLY:
         return CONTENT_AROUND
+    if name == "form":
+        return OTHER_AROUND
     if name == "header" and outer != CONTENT_AROUND or words & USUALLY_NOT:
         return OTHER_AROUND
     return outer

@@ -21,6 +21,29 @@ def test_main_text():
     assert main_text("<p>An unclosed <b>page with a sentence in it.") == "An unclosed page with a sentence in it."
 
 
+def test_article_in_a_marked_wrapper():
+    story = "<h1>A title</h1><p>The first paragraph of the story, with a sentence to read.</p>"
+    text = "A title\nThe first paragraph of the story, with a sentence to read."
+    for start, end in [
+        ('<div class="layout with-sidebar"><article>', "</article></div>"),
+        ('<div class="sidebar-left"><div><main>', "</main></div></div>"),
+        ('<div class="layout has-sidebar"><div class="content">', "</div></div>"),
+        ('<form id="page" action="/"><article>', "</article></form>"),
+        ('<form id="page" action="/"><div id="content">', "</div></form>"),
+        ('<main class="sidebar-left">', "</main>"),
+    ]:
+        assert main_text(f"<body><nav><a>News</a></nav>{start}{story}{end}<footer>(c)</footer></body>") == text, start
+    for start, end in [
+        ("<aside><article>", "</article></aside>"), ("<nav><article>", "</article></nav>"),
+        ("<footer><article>", "</article></footer>"), ('<div class="sidebar-left">', "</div>"),
+        ('<div class="layout-left sidebar"><div id="comments"><article>', "</article></div></div>"),
+        ('<div class="related-posts"><article>', "</article></div>"),
+        ('<article class="comment">', "</article>"), ('<article class="advert">', "</article>"),
+        ('<form class="login"><div class="content">', "</div></form>"),
+    ]:
+        assert main_text(f"<body>{start}{story}{end}</body>") == "", start
+
+
 def test_minimum_cut_follows_strong_neighbours():
     assert source_side([3, -0.5, 3], [(0, 1, 1.0), (1, 2, 1.0)]) == [True, True, True]
     assert source_side([-3, 0.5, -3], [(0, 1, 1.0), (1, 2, 1.0)]) == [False, False, False]

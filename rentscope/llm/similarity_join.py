@@ -12,8 +12,8 @@ frequent ones is taken, and pairs of neighbouring tokens are indexed instead of
 single ones: every token that one of two sets lacks breaks at most two pairs.
 
 Sets that share an index entry, directly or through others, form a family.
-Each family is verified exactly, in blocks of bounded size that report only
-enough links to connect what is similar, never all pairs.
+Each family is verified exactly, in blocks of bounded size that report how many
+links each set has and enough of them to connect what is similar, never all pairs.
 """
 
 from __future__ import annotations
@@ -173,10 +173,14 @@ def overlaps(rows: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def connecting_links(names: np.ndarray, sizes: np.ndarray, tokens: list[np.ndarray], percent: int) -> list[tuple]:
-    """Links that connect exactly the sets which are similar, directly or through others here."""
+def similar(sizes: np.ndarray, tokens: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sets are similar to which, each to itself, too."""
     both = overlaps(tokens)
-    linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    return 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+
+
+def connecting_links(names: np.ndarray, linked: np.ndarray) -> list[tuple]:
+    """Links that connect exactly the sets which are similar, directly or through others here."""
     links, left = [], np.ones(len(names), bool)
     for start in range(len(names)):
         if left[start]:
@@ -190,8 +194,13 @@ def connecting_links(names: np.ndarray, sizes: np.ndarray, tokens: list[np.ndarr
     return links
 
 
-def similar_sets(shared: DataFrame, percent: int) -> DataFrame:
-    """Links between similar sets that are not equal, enough to connect each group of them."""
+def similar_sets(shared: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between similar sets that are not equal, enough to connect each group of them.
+
+    ``copies`` has the number of rows of each ``set``. Rows that link a set with
+    itself hold in ``links`` how many rows of other sets it is similar to; the
+    sum over them is the whole number.
+    """
     missing = F.col("size") - F.ceil(F.lit(percent) * F.col("size") / 100)
     # A set too small to lack a token can still lie whole in a larger one.
     differs = F.col("size") * (100 - percent) >= percent
@@ -221,11 +230,14 @@ def similar_sets(shared: DataFrame, percent: int) -> DataFrame:
     # Each set goes to the pairings of its own block with every block of its family.
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     grouped = (
-        candidates.join(families.join(sizes, "root"), F.col("set") == F.col("node"))
+        candidates.join(
+            families.join(sizes, "root").join(copies.select(F.col("set").alias("node"), "copies"), "node"),
+            F.col("set") == F.col("node"),
+        )
         .withColumn("_own", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            "set", "size", "tokens",
+            "set", "size", "tokens", "copies", F.col("_own").alias("block"), (F.col("_own") != F.col("_other")).alias("across"),
             F.xxhash64("root", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("pairing"),
             (F.col("blocks") > 1).alias("_large"),
         )
@@ -236,23 +248,32 @@ def similar_sets(shared: DataFrame, percent: int) -> DataFrame:
     task = F.when(F.col("_large"), F.col("pairing")).otherwise(F.pmod("pairing", F.lit(tasks)))
 
     def verify(table: pa.Table) -> pa.Table:
-        names, sizes, tokens, pairing = (c.to_numpy() for c in table.select(["set", "size", "tokens", "pairing"]).columns)
+        columns = ["set", "size", "tokens", "pairing", "copies", "block", "across"]
+        names, sizes, tokens, pairing, copies, block, across = (c.to_numpy() for c in table.select(columns).columns)
         order = np.argsort(pairing, kind="stable")
         links = []
         for part in np.split(order, np.flatnonzero(np.diff(pairing[order])) + 1):
-            links += connecting_links(names[part], sizes[part], [tokens[i] for i in part], percent)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+            linked = similar(sizes[part], [tokens[i] for i in part], percent)
+            links += [(a, b, 0) for a, b in connecting_links(names[part], linked)]
+            # Pairs within a block count only where the block meets itself.
+            if across[part[0]]:
+                linked &= block[part][:, None] != block[part][None, :]
+            else:
+                np.fill_diagonal(linked, False)
+            links += [(n, n, c) for n, c in zip(names[part].tolist(), (linked @ copies[part]).tolist()) if c]
+        return pa.table({k: pa.array([row[i] for row in links], pa.int64()) for i, k in enumerate(("a", "b", "links"))})
 
-    return grouped.withColumn("task", task).groupBy("task").applyInArrow(verify, "a long, b long")
+    return grouped.withColumn("task", task).groupBy("task").applyInArrow(verify, "a long, b long, links long")
 
 
 def linked_texts(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id`` of every row.
+    """``key``, ``n_shingles``, ``component_id`` and ``n_links`` of every row.
 
     Rows are linked if their token sets have at least ``percent`` of their union
-    in common; ``component_id`` is the smallest key that a row reaches by links.
+    in common; ``component_id`` is the smallest key that a row reaches by links,
+    and ``n_links`` the number of other rows that it is linked to directly.
     A text of fewer than ``words`` words has one token, the whole sequence; a
     null text or one without words has none and is linked with nothing. A null
     key is never the smallest unless a group has no other. Repeated rows are
@@ -260,18 +281,28 @@ def linked_texts(
     """
     shared_dir(docs.sparkSession)
     members = sets(docs, key, text, words).checkpoint()
-    distinct = members.where("size > 0").groupBy("set", "size").agg(F.min("id").alias("least")).checkpoint()
-    total = distinct.agg(F.sum("size")).first()[0] or 0
-    links = similar_sets(shared_tokens(docs, text, words, 16 + total // TOKENS_AT_ONCE), percent)
-    roots = components(links)
-    named = distinct.join(roots, F.col("set") == F.col("node"), "left").select(
-        "set", "least", F.coalesce("root", "set").alias("root")
+    distinct = members.where("size > 0").groupBy("set", "size").agg(
+        F.min("id").alias("least"), F.count("*").alias("copies")
     ).checkpoint()
+    total = distinct.agg(F.sum("size")).first()[0] or 0
+    links = similar_sets(shared_tokens(docs, text, words, 16 + total // TOKENS_AT_ONCE), distinct, percent).checkpoint()
+    roots = components(links.select("a", "b"))
+    others = links.where("a = b").groupBy(F.col("a").alias("_of")).agg(F.sum("links").alias("others"))
+    named = (
+        distinct.join(roots, F.col("set") == F.col("node"), "left")
+        .join(others, F.col("set") == F.col("_of"), "left")
+        .select(
+            "set", "least", F.coalesce("root", "set").alias("root"),
+            (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+        )
+        .checkpoint()
+    )
     groups = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    answer = named.join(groups, "root").select(F.col("set").alias("_set"), "component_id")
+    answer = named.join(groups, "root").select(F.col("set").alias("_set"), "component_id", "n_links")
     alone = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id"))
     return members.join(answer, F.col("set") == F.col("_set"), "left").select(
-        F.col("id").alias(key), F.col("size").alias("n_shingles"), alone.alias("component_id")
+        F.col("id").alias(key), F.col("size").alias("n_shingles"), alone.alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 

@@ -18,15 +18,19 @@ from rentscope.llm.components import components
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def test_similarity_join(documents, rows):
+@pytest.mark.parametrize("block", [similarity_join.BLOCK, 2])
+def test_similarity_join(documents, rows, monkeypatch, block):
+    monkeypatch.setattr(similarity_join, "BLOCK", block)
     sets = {}
     for i, text in rows.items():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[i] = {tuple(words[k : k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
     group = {i: i for i in sets}
+    links = dict.fromkeys(sets, 0)
     for a in sorted(sets):
         for b in sorted(sets):
             both = len(sets[a] & sets[b])
+            links[a] += a != b and both > 0 and 100 * both >= 90 * len(sets[a] | sets[b])
             if both and 100 * both >= 90 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
@@ -35,6 +39,7 @@ def test_similarity_join(documents, rows):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {
         i: (len(s), group[i]) for i, s in sets.items()
     }
+    assert {r["doc_id"]: r["n_links"] for r in found} == links and max(links.values()) > 5
 
 
 @pytest.mark.parametrize("words, percent, least", [(3, 90, 9), (5, 80, 4)])

@@ -17,7 +17,7 @@ from rentscope.llm.source_mix import WORD
 from rentscope.llm.text import documents
 
 SHINGLE = 5
-KEPT_ONE_IN = 8
+KEPT_ONE_IN = 2
 LEAST_HASH = -(2**63)
 HIGHEST_KEPT = LEAST_HASH + 2**64 // KEPT_ONE_IN
 

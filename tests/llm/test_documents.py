@@ -123,6 +123,12 @@ def test_fingerprints(documents, rows):
     assert all(0 <= r["near_edited"] <= 1 for r in found.values())
 
 
+def test_short_texts_resemble_their_edited_halves(spark):
+    texts = [(i, " ".join(f"w{i}x{k:02}" for k in range(30))) for i in range(10, 70)]
+    found = fingerprints.fingerprinted(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert len(found) == 60 and all(r["near_edited"] > 0 for r in found)
+
+
 def test_sketches_merge(spark):
     texts = spark.createDataFrame([(1, "a b c d e f g h i j k l m n o p q r s t u v w x y z " * 3), (2, "other words " * 40)])
     own = texts.select(fingerprints.sketch(F.col("_2")).alias("s"))

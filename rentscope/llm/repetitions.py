@@ -102,54 +102,57 @@ class ColouredPaths:
     """A link-cut tree whose paths each have one colour, kept at the top of the path's splay tree."""
 
     def __init__(self, parents: array):
-        self.up = array("q", parents)
-        self.left, self.right = (array("q", bytes(8 * len(parents))) for _ in range(2))
-        self.colour = array("q", [-1]) * len(parents)
+        self.up = list(parents)
+        self.left, self.right = [0] * len(parents), [0] * len(parents)
+        self.colour = [-1] * len(parents)
 
-    def _splay(self, x: int) -> None:
+    def _splay(self, node: int) -> None:
         up, left, right, colour = self.up, self.left, self.right, self.colour
-
-        def rotate(x: int, y: int) -> None:
-            above = up[y]
-            if left[y] == x:
-                inner = left[y] = right[x]
-                right[x] = y
-            else:
-                inner = right[y] = left[x]
-                left[x] = y
-            if inner:
-                up[inner] = y
-            up[y], up[x] = x, above
-            if above and left[above] == y:
-                left[above] = x
-            elif above and right[above] == y:
-                right[above] = x
+        while (parent := up[node]) and (left[parent] == node or right[parent] == node):
+            above = up[parent]
+            if not above or left[above] != parent and right[above] != parent:
+                turns = (node,)
+            elif (left[parent] == node) == (left[above] == parent):
+                turns = (parent, node)
             else:
-                colour[x] = colour[y]
-
-        while (y := up[x]) and (left[y] == x or right[y] == x):
-            above = up[y]
-            if above and (left[above] == y or right[above] == y):
-                if (left[y] == x) == (left[above] == y):
-                    rotate(y, above)
+                turns = (node, node)
+            for low in turns:
+                high = up[low]
+                if left[high] == low:
+                    inner = left[high] = right[low]
+                    right[low] = high
+                else:
+                    inner = right[high] = left[low]
+                    left[low] = high
+                if inner:
+                    up[inner] = high
+                above = up[low] = up[high]
+                up[high] = low
+                if left[above] == high and above:
+                    left[above] = low
+                elif right[above] == high and above:
+                    right[above] = low
                 else:
-                    rotate(x, y)
-                    y = above
-            rotate(x, y)
+                    colour[low] = colour[high]
 
-    def recolour(self, node: int, colour: int) -> Iterator[tuple[int, int]]:
+    def recolour(self, node: int, colour: int) -> list[tuple[int, int]]:
         """Give the way from ``node`` to the root a colour; the lowest node and old colour of each segment."""
-        up, right, colours = self.up, self.right, self.colour
-        below, at = 0, node
+        up, left, right, colours = self.up, self.left, self.right, self.colour
+        below, at, found = 0, node, []
         while at:
-            self._splay(at)
-            yield at, colours[at]
+            above = up[at]
+            if above and (left[above] == at or right[above] == at):
+                self._splay(at)
+            old = colours[at]
+            found.append((at, old))
             if right[at]:
-                colours[right[at]] = colours[at]
+                colours[right[at]] = old
             right[at] = below
             below, at = at, up[at]
         colours[below] = colour
-        self._splay(node)
+        if below != node:
+            self._splay(node)
+        return found
 
 
 def runs_of(words: list[int]) -> list[Run]:

@@ -134,9 +134,9 @@ def building_facts(facts: Column) -> dict[str, Column]:
         return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("int")
 
     return {
-        "built": first_number(r"Built in\s+(\d+)"),
-        "units": first_number(r"(\d+)\s+units"),
-        "stories": first_number(r"(\d+)\s+stories"),
+        "built": first_number(r"(?U)Built in\s+([0-9]+)"),
+        "units": first_number(r"(?U)([0-9]+)\s+units"),
+        "stories": first_number(r"(?U)([0-9]+)\s+stories"),
     }
 
 
@@ -160,11 +160,12 @@ def rating_fails(nodes: Column) -> Column:
 
 def review_count(nodes: Column) -> Column:
     text = F.array_join(nodes, "")
-    return F.nullif(F.regexp_extract(text, r"(\d+)\s+Renter Reviews", 1), F.lit("")).try_cast("int")
+    return F.nullif(F.regexp_extract(text, r"(?U)([0-9]+)\s+Renter Reviews", 1), F.lit("")).try_cast("int")
 
 
-_BEDS = r"(\d+(\.\d+)?)\s+Bed"
-_BATHS = r"(\d+(\.\d+)?)\s+Bath"
+# ``(?U)`` lets white space be any kind, such as the no-break spaces that pages put before a word.
+_BEDS = r"(?U)([0-9]+(\.[0-9]+)?)\s+Bed"
+_BATHS = r"(?U)([0-9]+(\.[0-9]+)?)\s+Bath"
 
 
 def beds_value(nodes: Column) -> Column:

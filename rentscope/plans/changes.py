@@ -29,6 +29,8 @@ from rentscope.plans.common import (
     run_date_or_newest,
 )
 from rentscope.schema import UNIT_COLUMNS
+from rentscope.session import new_store_root
+from rentscope.sources.store import ListingStore
 from rentscope.sources.tables import unit_state
 
 
@@ -185,9 +187,9 @@ WHERE CASE
   END"""
 
 
-def replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_batches(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
     """Every stored date's loaded rows, oldest date first within each key."""
-    history = clean_history(spark, tables_dir)
+    history = clean_history(spark, tables_dir, reused)
     return history.where(F.col("id").isNotNull() & F.col("unit_no").isNotNull())
 
 
@@ -196,9 +198,18 @@ def upsert_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Equivalent to upserting date by date: a key's final row comes from the
     latest date holding it (largest ``row_seq`` there), so one aggregation
-    over the whole history replaces a chain of per-date merges.
+    over the whole history replaces a chain of per-date merges. The change log
+    of every batch is stored with it.
     """
-    rows = replay_batches(spark, tables_dir)
+    return replay_into(ListingStore(spark, new_store_root(spark, "state")), spark, tables_dir)
+
+
+def replay_into(store: ListingStore, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay all dates; the change log goes to ``store``, the final state is returned."""
+    rows = replay_batches(spark, tables_dir, reused=True)
+    store.write_change_log(
+        change_log(rows, _state(spark, tables_dir), canonical_value_sql, ["snapshot_date", "row_seq"])
+    )
     payload = UNIT_COLUMNS + ["snapshot_date"]
     order = F.struct(F.col("snapshot_date"), F.col("row_seq"))
     last = rows.groupBy("id", "unit_no").agg(

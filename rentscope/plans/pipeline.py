@@ -52,6 +52,18 @@ def previous_of(dates: list[dt.date], all_dates: list[dt.date]) -> dict[dt.date,
     return out
 
 
+def serving_rows(clean: DataFrame) -> dict[str, DataFrame]:
+    """What each serving table holds of cleaned rows with their ``snapshot_date``."""
+    loaded, day = loaded_rows(clean), ["snapshot_date"]
+    management = metrics.management_ratings(metrics.property_ratings(loaded, by=day), by=day)
+    neighborhood = metrics.neighborhood_price_per_sqft(loaded, by=day)
+    return {
+        "unit": with_load_columns(loaded, F.col("snapshot_date")),
+        "top_management": management.withColumnRenamed("snapshot_date", "ingested_at"),
+        "top_neighborhood": neighborhood.withColumnRenamed("snapshot_date", "ingested_at"),
+    }
+
+
 def load_dates(
     spark: SparkSession,
     store: ListingStore,
@@ -91,9 +103,8 @@ def load_dates(
     day = clean.where(in_batch)
     store.write_clean(day, todo)
 
-    loaded = loaded_rows(day)
-    units = with_load_columns(loaded, F.col("snapshot_date"))
-    store.write_units(units, todo)
+    served = serving_rows(day)
+    store.write_units(served["unit"], todo)
     store.write_key_rejects(
         null_key_rows(day).select(*UNIT_COLUMNS, "row_seq", "reason", "snapshot_date"), todo
     )
@@ -105,12 +116,7 @@ def load_dates(
     reports = labelled.select(*UNIT_COLUMNS, "row_seq", "snapshot_date", F.col("change").alias("report"))
     store.write_reports(reports, todo)
 
-    facts = metrics.property_ratings(loaded, by=["snapshot_date"])
-    management = metrics.management_ratings(facts, by=["snapshot_date"]).withColumnRenamed("snapshot_date", "ingested_at")
-    neighborhood = metrics.neighborhood_price_per_sqft(loaded, by=["snapshot_date"]).withColumnRenamed(
-        "snapshot_date", "ingested_at"
-    )
-    store.write_aggregates(management, neighborhood, todo)
+    store.write_aggregates(served["top_management"], served["top_neighborhood"], todo)
     store.mark_finished(todo)
     return LoadResult(todo, skipped, {d: store.report_paths(d) for d in todo})
 
@@ -180,15 +186,14 @@ def run_daily(
     return DailyResult(d, result, n)
 
 
-def dashboard_from_store(store: ListingStore):
+def dashboard_from_store(store: ListingStore) -> dict[str, DataFrame]:
     """The newest loaded date's units with that date's stored top-five lists."""
-    from rentscope.plans.dashboard import Dashboard
-
     units = store.read_units()
-    newest = units.agg(F.max("ingested_at").alias("d"))
-    latest = units.join(newest, units["ingested_at"] == newest["d"], "left_semi")
-    m = store.read_management().join(newest, F.col("ingested_at") == F.col("d"), "left_semi")
-    n = store.read_neighborhood().join(newest, F.col("ingested_at") == F.col("d"), "left_semi")
-    return Dashboard(
-        latest.drop("unit_id"), metrics.top_management(m), metrics.cheapest_neighborhoods(n)
-    )
+    newest = F.lit(units.agg(F.max("ingested_at")).first()[0]).cast("date")
+    return {
+        "units": units.where(F.col("ingested_at") == newest).drop("unit_id"),
+        "top_management": metrics.top_management(store.read_management().where(F.col("ingested_at") == newest)),
+        "cheapest_neighborhoods": metrics.cheapest_neighborhoods(
+            store.read_neighborhood().where(F.col("ingested_at") == newest)
+        ),
+    }

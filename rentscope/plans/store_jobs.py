@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from rentscope.operators.history import NEW, UPDATED, label_changes, last_row_per_key
 from rentscope.plans import pipeline
+from rentscope.plans.changes import LATEST_UNITS_SQL
 from rentscope.plans.cleaning_sql import CLEAN_COLS, CLEAN_CTE, LABELLED_CTE
 from rentscope.plans.common import (
     DateLike,
+    clean_history,
     clean_snapshot,
     date_lit,
     previous_date,
@@ -24,6 +26,7 @@ from rentscope.plans.common import (
 from rentscope.plans.pages import extract_units, fetch_date_or_newest
 from rentscope.schema import UNIT_COLUMNS, UNIT_TABLE_COLUMNS
 from rentscope.session import new_store_root
+from rentscope.sources import catalog
 from rentscope.sources.store import ListingStore
 from rentscope.sources.tables import listing_pages, raw_unit_rows
 from rentscope.plans.rankings import (
@@ -180,8 +183,35 @@ def run_daily(spark: SparkSession, tables_dir: str, fetch_date: DateLike = None)
     return _units_of(store, d)
 
 
-def dashboard_tables_from_store(spark: SparkSession, tables_dir: str):
-    """Backfill a fresh store and serve the dashboard from it."""
+def serve_dashboard(spark: SparkSession, tables_dir: str, run_date: DateLike = None) -> ListingStore:
+    """Load a date, the newest by default, and store what the dashboard shows of it.
+
+    The tables are ``units``, ``top_management`` and ``cheapest_neighborhoods``;
+    both lists come from the aggregates stored for that date.
+    """
     store = fresh_store(spark, "dashboard")
-    pipeline.backfill(spark, store, raw_unit_rows(spark, tables_dir))
-    return pipeline.dashboard_from_store(store)
+    d = run_date_or_newest(spark, tables_dir, run_date)
+    pipeline.replay_date(spark, store, raw_unit_rows(spark, tables_dir), d)
+    store.write_dashboard(pipeline.dashboard_from_store(store))
+    return store
+
+
+def dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The units that the dashboard shows, served together with both top-five lists."""
+    return serve_dashboard(spark, tables_dir).read_dashboard("units").select(*UNIT_COLUMNS, "row_seq", "ingested_at")
+
+
+DASHBOARD_TABLES_SQL = LATEST_UNITS_SQL
+
+
+def init_tables(spark: SparkSession, tables_dir: str, database: str = "listings") -> DataFrame:
+    """Set up the serving tables in the catalog with every stored date; what they hold by date."""
+    catalog.init_tables(spark, new_store_root(spark, "tables"), database)
+    catalog.add_dates(pipeline.serving_rows(clean_history(spark, tables_dir, reused=True)), database)
+    return catalog.row_counts(spark, database)
+
+
+INIT_TABLES_SQL = f"""WITH {CLEAN_CTE}, m AS ({MANAGEMENT_RATINGS_HISTORY_SQL}), n AS ({NEIGHBORHOOD_PRICE_HISTORY_SQL})
+SELECT 'unit' AS table_name, snapshot_date AS ingested_at, count(*) AS row_count FROM loaded GROUP BY snapshot_date
+UNION ALL SELECT 'top_management', ingested_at, count(*) FROM m GROUP BY ingested_at
+UNION ALL SELECT 'top_neighborhood', ingested_at, count(*) FROM n GROUP BY ingested_at"""

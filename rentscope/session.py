@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -29,32 +29,33 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, as a path with its scheme.
 
     On a cluster the setting must name storage every executor can reach. A
     local session without the setting gets a fresh temporary folder, since a
     local session's only machine is its own.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; set it to a folder shared by all executors"
             )
         path = tempfile.mkdtemp(prefix="rentscope-")
-        spark.conf.set(CHECKPOINT_KEY, path)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
-    return path
+    return with_scheme(spark, path)
+
+
+def with_scheme(spark: SparkSession, path: str) -> str:
+    """``path`` in the store that Spark takes it to be in, so that every reader finds the same one."""
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    whole = place.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    return re.sub("^file:/+", "file:///", whole)
 
 
 def new_store_root(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run's written tables."""
-    base = shared_dir(spark)
-    if "://" in base:
-        return f"{base.rstrip('/')}/rentscope/{name}-{uuid.uuid4().hex[:12]}"
-    root = os.path.join(base, "rentscope")
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    return f"{shared_dir(spark).rstrip('/')}/rentscope/{name}-{uuid.uuid4().hex[:12]}"

@@ -16,6 +16,8 @@ Layout under the root:
 * ``diffs/snapshot_date=D/report=new/`` and ``.../report=updated/``: headered CSV
 * ``rejects/snapshot_date=D/``: cleaned rows without a unit key, with the reason
 * ``rejected_pages/fetch_date=D/``: listing pages dropped whole, with the reason
+* ``dashboard/``: the newest date's units and both top-five lists
+* ``change_log/snapshot_date=D/``: what each replayed batch changed in the current state
 * ``progress/``: dates whose load finished, for restarts
 """
 
@@ -52,6 +54,8 @@ CSV_READ = {
     "multiLine": "true",
     "encoding": "UTF-8",
 }
+# What an empty quoted cell is read as, so that it can be told from a null one.
+EMPTY_TEXT = "\ue000empty"
 
 RAW_TEXT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in UNIT_COLUMNS] + [T.StructField("row_seq", T.StringType())]
@@ -69,6 +73,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _with_empty_text(rows: DataFrame) -> DataFrame:
+    """Rows read with ``EMPTY_TEXT`` for empty cells, with empty text there again."""
+    texts = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)}
+    return rows.select(*[
+        F.when(F.col(c) != EMPTY_TEXT, F.col(c)).when(F.col(c) == EMPTY_TEXT, "").alias(c) if c in texts else F.col(c)
+        for c in rows.columns
+    ])
+
+
 def _date_text(d: dt.date) -> str:
     return d.isoformat()
 
@@ -131,13 +144,13 @@ class ListingStore:
         self._clear_existing(payload, table, column, dates, fmt)
         self._write(df, table, column, fmt)
 
-    def read_dated(self, table: str, column: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    def read_dated(self, table: str, column: str, schema: T.StructType, fmt: str = "parquet", empty: str = "") -> DataFrame:
         full = T.StructType(list(schema.fields) + [T.StructField(column, T.DateType())])
         path = self.path(table)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], full)
         reader = self.spark.read.format(fmt).schema(full) if fmt == "parquet" else (
-            self.spark.read.format(fmt).options(**CSV_READ).schema(full)
+            self.spark.read.format(fmt).options(**CSV_READ, emptyValue=empty).schema(full)
         )
         return reader.load(path)
 
@@ -167,7 +180,7 @@ class ListingStore:
         return df if d is None else df.where(F.col("snapshot_date") == F.lit(d))
 
     def read_clean_csv(self, d: dt.date | None = None) -> DataFrame:
-        df = self.read_dated("cleaned_csv", "snapshot_date", CLEAN_SCHEMA, fmt="csv")
+        df = _with_empty_text(self.read_dated("cleaned_csv", "snapshot_date", CLEAN_SCHEMA, "csv", EMPTY_TEXT))
         return df if d is None else df.where(F.col("snapshot_date") == F.lit(d))
 
     # ---- unit history ---------------------------------------------------------------------
@@ -244,7 +257,24 @@ class ListingStore:
         path = self.path("diffs")
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.options(**CSV_READ).schema(schema).csv(path)
+        return _with_empty_text(self.spark.read.options(**CSV_READ, emptyValue=EMPTY_TEXT).schema(schema).csv(path))
+
+    # ---- what is served -------------------------------------------------------------------
+
+    def write_dashboard(self, served: dict[str, DataFrame]) -> None:
+        """Replace the tables that the dashboard shows; all are of one date."""
+        for name, rows in served.items():
+            rows.write.mode("overwrite").parquet(self.path(f"dashboard/{name}"))
+
+    def read_dashboard(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(f"dashboard/{name}"))
+
+    def write_change_log(self, log: DataFrame) -> None:
+        """The change log of a replay, by the date of each batch."""
+        log.write.mode("overwrite").partitionBy("snapshot_date").parquet(self.path("change_log"))
+
+    def read_change_log(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("change_log"))
 
     # ---- rejects and progress -------------------------------------------------------------
 

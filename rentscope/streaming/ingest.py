@@ -69,17 +69,22 @@ def ingest_raw_batch(store: ListingStore, batch: DataFrame, batch_id: int) -> li
     return redo
 
 
-def raw_stream(spark: SparkSession, sources: list[tuple[str, T.StructType]], files_per_batch: int = 1) -> DataFrame:
+def landed_files(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """The Parquet files of a landing folder as a stream; all new ones at once unless a number is given."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def raw_stream(
+    spark: SparkSession, sources: list[tuple[str, T.StructType]], files_per_batch: int | None = None
+) -> DataFrame:
     """Raw rows of every layout as one stream, bound to the 21 unit columns by name.
 
     ``sources`` pairs a landing folder with the schema of the files landing there.
     """
-    streams = [
-        raw_rows_frame(
-            spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-        )
-        for path, schema in sources
-    ]
+    streams = [raw_rows_frame(landed_files(spark, path, schema, files_per_batch)) for path, schema in sources]
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
@@ -91,7 +96,7 @@ def ingest_raw(
     sources: list[tuple[str, T.StructType]],
     store: ListingStore,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Process every landed raw file once, then stop (``availableNow`` trigger).
 
@@ -157,11 +162,11 @@ def extract_pages(
     schema: T.StructType,
     store: ListingStore,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Extract unit rows from every landed page file once, then stop."""
     query = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+        landed_files(spark, landing, schema, files_per_batch)
         .writeStream.foreachBatch(lambda df, bid: extract_pages_batch(store, df, bid))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

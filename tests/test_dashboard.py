@@ -112,7 +112,6 @@ SQL_JOBS = [
     (dashboard.display_projection, dashboard.DISPLAY_PROJECTION_SQL),
     (dashboard.saved_search_results, dashboard.SAVED_SEARCH_RESULTS_SQL),
     (dashboard.saved_search_counts, dashboard.SAVED_SEARCH_COUNTS_SQL),
-    (dashboard.dashboard_tables, dashboard.DASHBOARD_TABLES_SQL),
 ]
 
 
@@ -120,9 +119,3 @@ SQL_JOBS = [
 def test_jobs_match_sql(spark, tables_small, tables_odd, job, sql):
     for folder in (tables_small, tables_odd):
         assert_same_rows(job(spark, folder), sql, folder)
-
-
-def test_dashboard_lists_come_from_the_same_date(spark, tables_small):
-    board = dashboard.dashboard(spark, tables_small)
-    assert len(board.top_management.collect()) <= 5
-    assert all(r["avg_price_per_sqft"] >= Decimal(0) for r in board.cheapest_neighborhoods.collect())

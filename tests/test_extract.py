@@ -103,6 +103,18 @@ def test_field_rules(spark):
     assert sorted(r["row_seq"] for r in rows.values()) == list(range(6))
 
 
+def test_no_break_spaces_before_words(spark):
+    plans = [plan_html([unit_html()], beds="2&nbsp;Beds", baths="1.5&nbsp;Baths")]
+    html = page_html(plans=plans, facts="<p>Built in&nbsp;2019</p><p>120&nbsp;units/4&nbsp;stories</p>")
+    folder = extract(spark, [html.replace("12 Renter", "12&nbsp;Renter")])
+    row = pages.extract_listing_units(spark, folder, FETCHED.date()).first()
+    assert [row[c] for c in ("unit_beds", "unit_baths", "built", "units", "stories", "num_ratings")] == [
+        "2", "1.5", "2019", "120", "4", "12"
+    ]
+    folder = extract(spark, [page_html(plans=[plan_html([unit_html()], beds="1.5&nbsp;Beds")])])
+    assert [r["reason"] for r in pages.reject_bad_pages(spark, folder).collect()] == ["beds"]
+
+
 def test_bad_pages_are_rejected_whole(spark):
     htmls = [
         page_html(rating="N/A"),

@@ -9,7 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from rentscope.plans import pipeline, store_jobs
+from rentscope.plans import pipeline, rankings, store_jobs
+from rentscope.plans.common import clean_history
+from rentscope.schema import CLEAN_SCHEMA
+from rentscope.sources import catalog
 from rentscope.sources.store import ListingStore
 from rentscope.sources.tables import raw_unit_rows
 from support import assert_same_rows
@@ -113,12 +116,41 @@ def test_backfill_matches_sql(spark, tables_odd):
     assert_same_rows(store_jobs.backfill_history(spark, tables_odd), store_jobs.BACKFILL_HISTORY_SQL, tables_odd)
 
 
-def test_dashboard_from_store_uses_newest_date(spark, tables_small):
-    board = store_jobs.dashboard_tables_from_store(spark, tables_small)
-    dates = {r["ingested_at"] for r in board.units.select("ingested_at").distinct().collect()}
-    assert len(dates) == 1
-    assert board.top_management.count() <= 5
-    assert board.units.where(F.col("unit_no").isNull()).count() == 0
+def test_dashboard_lists_come_from_the_aggregates_of_its_date(spark, tables_small, tables_odd):
+    assert_same_rows(store_jobs.dashboard_tables(spark, tables_odd), store_jobs.DASHBOARD_TABLES_SQL, tables_odd)
+    store = store_jobs.serve_dashboard(spark, tables_small)
+    assert_same_rows(store.read_dashboard("units"), store_jobs.DASHBOARD_TABLES_SQL, tables_small)
+    assert_same_rows(store.read_dashboard("top_management"), rankings.TOP_MANAGEMENT_SQL, tables_small)
+    assert_same_rows(store.read_dashboard("cheapest_neighborhoods"), rankings.CHEAPEST_NEIGHBORHOODS_SQL, tables_small)
+
+
+def test_reports_tell_empty_text_from_null(spark):
+    row = dict.fromkeys(CLEAN_SCHEMA.fieldNames()) | {"id": "a", "name": "", "row_seq": 1}
+    d, store = dt.date(2025, 9, 20), fresh(spark)
+    rows = spark.createDataFrame([row], CLEAN_SCHEMA).withColumn("snapshot_date", F.lit(d)).withColumn("report", F.lit("new"))
+    store.write_reports(rows, [d])
+    store.write_clean(rows, [d])
+    for back in (store.read_reports().first(), store.read_clean_csv().first()):
+        assert (back["name"], back["tel"], back["id"]) == ("", None, "a")
+
+
+def test_catalog_tables(spark, tables_odd):
+    first = snapshot(store_jobs.init_tables(spark, tables_odd, "served_test"))
+    assert_same_rows(store_jobs.init_tables(spark, tables_odd, "served_test"), store_jobs.INIT_TABLES_SQL, tables_odd)
+    dates = sorted(r[1] for r in first)
+    d = dt.date.fromisoformat(dates[len(dates) // 2])
+    units = spark.table("served_test.unit")
+    before = snapshot(units)
+    catalog.replace_date(pipeline.serving_rows(clean_history(spark, tables_odd)), "served_test", d)
+    assert snapshot(catalog.row_counts(spark, "served_test")) == first
+    assert snapshot(spark.table("served_test.unit")) == before
+    few = {"unit": units.where(F.col("ingested_at") == d).limit(1).checkpoint()}
+    catalog.replace_date(few, "served_test", d)
+    assert spark.table("served_test.unit").where(F.col("ingested_at") == d).count() == 1
+    spark.sql("CREATE DATABASE IF NOT EXISTS owned_test")
+    spark.sql("CREATE TABLE IF NOT EXISTS owned_test.unit (a INT) USING parquet")
+    with pytest.raises(ValueError):
+        store_jobs.init_tables(spark, tables_odd, "owned_test")
 
 
 def test_daily_job_skips_a_day_without_pages(spark, tables_small):

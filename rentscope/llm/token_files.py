@@ -14,6 +14,7 @@ states, and the uint32 words. The table's frequencies add up to 2 ** 20.
 
 from __future__ import annotations
 
+import codecs
 import os
 import zlib
 from array import array
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm.bpe_codec import ChunkEncoder, in_groups
+from rentscope.llm.bpe_codec import in_groups
 from rentscope.llm.shared_files import new_folder, open_file, write_new
 from rentscope.llm.text import U64, documents, encoded_texts
 from rentscope.session import shared_dir
@@ -42,10 +43,16 @@ BLOCK_IDS = 1 << 20
 CODERS = 2048
 IDS_PER_CODER = 128
 FILE_IDS = 1 << 22
-CHUNKS_AT_ONCE = 20_000
-WORDS_AT_ONCE = 1_000
-SPACE = "\u0120"  # how byte-level vocabularies write a space
 ROWS_AT_ONCE = 200
+# Words whose ids are remembered.
+REMEMBERED = 800_000
+# Characters that, after letters and before white space, are a piece of text by themselves. An apostrophe isn't one.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+MARKS_REMEMBERED = 10_000
+# How byte-level vocabularies write each byte: printable Latin-1 characters as they are, the others from U+0100 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+OTHERS = [b for b in range(256) if b not in PRINTABLE]
+BYTE_LETTERS = "".join(chr(b if b in PRINTABLE else 0x100 + OTHERS.index(b)) for b in range(256))
 
 
 def frequencies(ids: np.ndarray) -> np.ndarray:
@@ -141,37 +148,77 @@ def read_file(data: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
         yield None if key == -(2**63) else key, ids[end - size : end]
 
 
-class TokenizerEncoder(ChunkEncoder):
-    """Encodes chunks with a byte-level tokenizer; special tokens in a text are ordinary text."""
+class WordIds(dict):
+    """The packed ids of each word with a space before it, encoded when first asked for.
+
+    ``""`` and words with white space at an end can't be encoded by themselves:
+    they set ``unsafe`` and aren't kept.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.marks: dict[str, bytes] = {}
+        self.unsafe = False
+
+    def __missing__(self, word: str) -> bytes:
+        before, line_end, after = word.partition("\n")
+        letters = before.rstrip(MARKS)
+        if letters.isalpha() and (not line_end or after.isalpha()):
+            # Letters after a space are one piece of text to merge, and so are the marks after them, a line end, and
+            # the letters that follow it.
+            if letters == word:
+                ids = self._merged(b" " + word.encode())
+            else:
+                ids = self[letters] + self._mark(before[len(letters) :]) + self._mark(line_end) + self._merged(after.encode())
+        elif not word or word[0].isspace() or word[-1].isspace():
+            self.unsafe = True
+            return b""
+        else:
+            ids = array("I", self.tokenizer.encode(" " + word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def _mark(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            if len(self.marks) > MARKS_REMEMBERED:
+                self.marks.clear()
+            self.marks[marks] = self._merged(marks.encode())
+        return self.marks[marks]
+
+    def _merged(self, data: bytes) -> bytes:
+        return array("I", [t.id for t in self.merge(codecs.charmap_decode(data, "strict", BYTE_LETTERS)[0])]).tobytes()
+
+
+class TokenizerEncoder:
+    """Encodes texts with a byte-level tokenizer; special tokens in a text are ordinary text.
+
+    A piece of text to merge always starts at a single space between two other
+    characters, so a text is cut there and the ids of each word are remembered.
+    """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        pieces = self.tokenizer.get_vocab()
-        self.opens_word = np.zeros(max(pieces.values()) + 1, bool)
-        self.opens_word[[i for piece, i in pieces.items() if piece[0] == SPACE]] = True
-
-    def packed_ids(self, chunks: list[str]) -> list[bytes]:
-        out = []
-        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
-            found = self.tokenizer.encode_batch_fast(chunks[at : at + CHUNKS_AT_ONCE], add_special_tokens=False)
-            out.extend(array("I", f.ids).tobytes() for f in found)
-        return out
-
-    def packed_words(self, words: list[str]) -> list[bytes]:
-        """Encode many words as one text; the ids of a word start at the piece that starts with its space."""
-        out = []
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            text = " " + " ".join(words[at : at + WORDS_AT_ONCE])
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            ends = [*(4 * np.flatnonzero(self.opens_word[ids])).tolist(), 4 * len(ids)]
-            packed = ids.tobytes()
-            out.extend(packed[a:b] for a, b in zip(ends, ends[1:]))
-        return out
+        self.known = WordIds(self.tokenizer)
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        known = self.known
+        for text in texts:
+            if len(known) > REMEMBERED:
+                known.clear()
+            first, *words = text.split(" ")
+            known.unsafe = first[-1:].isspace()
+            packed = b"".join(map(known.__getitem__, words))
+            if known.unsafe:
+                first, packed = text, b""
+            yield np.concatenate([
+                np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, np.uint32), np.frombuffer(packed, np.uint32)
+            ])
 
 
 @lru_cache(maxsize=1)

@@ -253,3 +253,23 @@ def test_empty_tables(spark, documents):
     assert source_mix.mixed(none).count() == 0
     assert compression_rules.text_verdicts(none).count() == 0
     assert bpe_codec.encoded(none, bpe_codec.vocabulary()).count() == 0
+
+
+def test_token_checksums(spark, documents, rows):
+    import os
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    plain = Tokenizer.from_file(path)
+    with open(path) as file:
+        files = token_files.write_token_files(documents, file.read())
+    found = {r["doc_id"]: r["ids"] for r in token_files.read_token_files(files).collect()}
+    assert found == {i: plain.encode(t or "", add_special_tokens=False).ids + [0] for i, t in rows.items()}
+    encoder = token_files.encoder_of(open(path).read())
+    pick, letters = np.random.default_rng(4), list("ab'sré ½²  \t\n.,!?-1 漢😀")
+    odd = ["".join(pick.choice(letters, pick.integers(0, 30))) for _ in range(5000)]
+    assert [ids.tolist() for ids in encoder.encode(odd)] == [plain.encode(t, add_special_tokens=False).ids for t in odd]
+
+
+def test_numbers_like_halves_are_not_letters():
+    assert not any(language_id.LETTER.search(c) for c in "½²①Ⅷ1 _") and language_id.LETTER.search("é")

@@ -207,8 +207,13 @@ def encoded(
         }
         return found | ({"ids": kept} if with_ids else {})
 
+    def forget() -> None:
+        if codec.cache_info().currsize:
+            codec(sent.value).known.clear()
+
     columns = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    return map_batches(docs.select(key, text), encode, f"key {kind}, {columns}").withColumnRenamed("key", key)
+    found = map_batches(docs.select(key, text), encode, f"key {kind}, {columns}", forget)
+    return found.withColumnRenamed("key", key)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

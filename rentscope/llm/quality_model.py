@@ -27,6 +27,8 @@ STATISTICS = [
     "distinct_words", "stutter", "repeated_windows", "repeated_lines",
 ]
 THRESHOLD = 0.7
+# Labelled documents that a filter is learnt from; the scores of all documents use every label.
+SAMPLE_DOCUMENTS = 50_000
 SHRINK_TO_POOLED = 0.3
 SHRINK_TO_DIAGONAL = 0.3
 LEAST_VARIANCE = 0.05**2
@@ -165,6 +167,14 @@ def trained(spark: SparkSession, docs: DataFrame, tables_dir: str) -> tuple[Data
     return measured, fitted(measured, labels)
 
 
+def learnt(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id") -> Discriminant:
+    """Learn from the documents with a label alone, ``SAMPLE_DOCUMENTS`` of them at most, taken by the hash of the key."""
+    marked = labels.where(F.col(label).isin(0, 1)).select(key, label).orderBy(F.xxhash64(key), key).limit(SAMPLE_DOCUMENTS)
+    marked = marked.checkpoint()
+    chosen = docs.select(key, "text").join(F.broadcast(marked.select(F.col(key).alias("_key")).distinct()), F.col(key) == F.col("_key"), "left_semi")
+    return fitted(text_statistics(chosen), marked, label, key)
+
+
 def passing(docs: DataFrame, model: Discriminant, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that the model scores at the threshold or higher, unchanged."""
     at = docs.columns.index(text)

@@ -34,7 +34,9 @@ PERCENT = 90
 # Sets that hold a token before it counts as frequent.
 FREQUENT = 50
 TOKENS_AT_ONCE = 1_000_000
+# Sets and tokens of a block; a pairing of two blocks is compared at once.
 BLOCK = 512
+BLOCK_TOKENS = 500_000
 COLUMNS_AT_ONCE = 4096
 
 
@@ -164,7 +166,7 @@ def overlaps(rows: list[np.ndarray]) -> np.ndarray:
     owner = np.repeat(np.arange(len(rows)), sizes)
     order = np.argsort(columns, kind="stable")
     columns, owner = columns[order], owner[order]
-    total = np.zeros((len(rows), len(rows)), np.float32)
+    total = np.zeros((len(rows), len(rows)))
     for at in range(0, int(columns[-1]) + 1, COLUMNS_AT_ONCE):
         low, high = np.searchsorted(columns, (at, at + COLUMNS_AT_ONCE))
         has = np.zeros((len(rows), COLUMNS_AT_ONCE), np.float32)
@@ -225,7 +227,9 @@ def similar_sets(shared: DataFrame, copies: DataFrame, percent: int) -> DataFram
     near = entries.join(hubs.select(F.col("entry").alias("_entry"), "hub"), F.col("entry") == F.col("_entry"))
     members = components(near.select("set", "hub"))
     families = members.unionByName(members.select(F.col("root").alias("node"), "root").distinct())
-    sizes = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    lengths = candidates.select(F.col("set").alias("node"), F.size("tokens").alias("_tokens"))
+    blocks = F.greatest(F.count("*") / BLOCK, F.sum("_tokens") / BLOCK_TOKENS)
+    sizes = families.join(lengths, "node").groupBy("root").agg(F.ceil(blocks).cast("int").alias("blocks"))
 
     # Each set goes to the pairings of its own block with every block of its family.
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
@@ -310,13 +314,13 @@ def one_of_each(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The rows of ``docs`` without those that are linked to one with a smaller ``doc_id``.
 
     Rows that agree in ``doc_id`` and text are one document. Rows without a
-    ``doc_id`` can't be told apart, so all of them stay.
+    ``doc_id`` can't be told apart, so all of them stay. Other columns may have any names.
     """
-    found = linked_texts(docs, "doc_id", "text", words, percent)
-    first = found.where("doc_id = component_id or n_shingles = 0").select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
-    kept = kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    found = linked_texts(docs.select("doc_id", "text"), "doc_id", "text", words, percent)
+    first = found.where("doc_id = component_id or n_shingles = 0").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text"), F.struct("*").alias("row"))
+    kept = rows.join(first, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(rows.where(F.col("doc_id").isNull())).select("row.*")
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,9 +102,16 @@ def encoded_texts(column: pa.Array) -> Iterator[bytes | None]:
 
 
 def map_batches(
-    df: DataFrame, function: Callable[[pa.RecordBatch], dict[str, Iterable]], schema: str
+    df: DataFrame,
+    function: Callable[[pa.RecordBatch], dict[str, Iterable]],
+    schema: str,
+    finish: Callable[[], None] | None = None,
 ) -> DataFrame:
-    """Apply ``function`` to each Arrow batch; it returns the columns of ``schema`` by name."""
+    """Apply ``function`` to each Arrow batch; it returns the columns of ``schema`` by name.
+
+    ``finish`` is called at the end of each task. Python workers are used again by
+    later tasks, so what a task has gathered in them must be given up there.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
@@ -121,6 +128,8 @@ def map_batches(
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) for c, f in zip(columns, kinds)], names=kinds.names
                 )
+        if finish:
+            finish()
 
     return df.mapInArrow(run, schema)
 

@@ -21,8 +21,8 @@ NEAR_COPY_PERCENT = 80
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, learnt from the label table, rejects."""
-    _, model = quality_model.trained(spark, docs, tables_dir)
-    return quality_model.passing(docs, model)
+    labels = read_table(spark, tables_dir, "labels").where(~quality_model.held_out())
+    return quality_model.passing(docs, quality_model.learnt(docs, labels))
 
 
 def unrepetitive_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

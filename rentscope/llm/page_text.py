@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
-from dataclasses import dataclass, field
+from collections import Counter, deque
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +26,9 @@ from rentscope.sources.tables import read_table
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+>|[^<>]*>)""", re.S
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+# An attribute with its value, so that nothing within a value is taken for one.
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+NAMING = frozenset("class id role".split())
 WORD_IN_NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 # Elements whose content is no text to read.
@@ -46,7 +48,9 @@ ENDS = {
 SCOPES = frozenset("table ul ol dl div section article aside nav header footer main form blockquote body".split())
 
 # Elements and words in class, id or role that mark what is never part of an article, or usually isn't or is.
-NEVER_ELEMENTS = frozenset("nav footer aside button select textarea menu dialog label".split())
+NEVER_ELEMENTS = frozenset("nav footer aside menu dialog".split())
+# Controls stand within lines of text; what they say is left out and the line goes on.
+CONTROLS = frozenset("button select textarea label".split())
 NEVER_WORDS = frozenset(
     "nav navigation navbar menu menubar footer sidebar ad ads advert adverts advertisement advertising sponsor "
     "sponsored promo promotion banner cookie cookies consent gdpr notice notices alert popup modal overlay comment "
@@ -57,8 +61,11 @@ NEVER_WORDS = frozenset(
 OTHER_ARTICLES = frozenset(
     "comment comments disqus reply replies respond related recommended navigation contentinfo complementary".split()
 )
-# Names that tell what a page has or lacks, not what the element is.
-LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+", re.I)
+# Names that tell what a page has or lacks, or what state it is in, not what the element is.
+LAYOUT = re.compile(
+    r"(?<!\S)(?:\S*[-_:])?(?:has|with|without|no|is|overflow|js)[-_]\S+"
+    r"|(?<!\S)\S+[-_](?:enabled|disabled|visible|active|open|closed|loaded|ready|on|off)(?!\S)", re.I
+)
 USUALLY_NOT = frozenset("header masthead meta tags byline author toc hidden".split())
 USUALLY = frozenset("article main content post entry story body text prose".split())
 
@@ -66,22 +73,24 @@ USUALLY = frozenset("article main content post entry story body text prose".spli
 NEVER, MARKED, CONTENT_AROUND, OTHER_AROUND = -8.0, -7.5, 3.0, -2.0
 BASE, PER_WORD, MOST_FOR_WORDS, LINKS, SENTENCE, HEADING = -0.8, 0.06, 2.4, -3.0, 0.6, 0.8
 CLOSENESS = 1.2
+# Elements between two blocks from which on they are as far apart as can be.
+FAR = 32
 UNITS = 100
 
 
+@dataclass(eq=False)
+class Element:
+    name: str
+    surroundings: float
+    parent: Element | None
+    depth: int
+
+
 @dataclass
 class Block:
     text: str
     score: float
-    path: tuple[int, ...]
-
-
-@dataclass
-class Element:
-    name: str
-    number: int
-    surroundings: float
-    children: int = field(default=0)
+    element: Element
 
 
 def surroundings(name: str, attributes: str, outer: float) -> float:
@@ -92,9 +101,11 @@ def surroundings(name: str, attributes: str, outer: float) -> float:
     if attributes and name not in ("html", "body"):
         for key, value in ATTRIBUTE.findall(attributes):
             key, value = key.lower(), value.strip("\"'")
-            if key == "hidden" or key == "aria-hidden" and value == "true" or "display:none" in value.replace(" ", ""):
+            if key == "hidden" and value != "until-found" or key == "aria-hidden" and value == "true" or (
+                key == "style" and "display:none" in value.replace(" ", "").lower()
+            ):
                 return NEVER
-            if key != "style":
+            if key in NAMING:
                 words.update(w.lower() for w in WORD_IN_NAME.findall(LAYOUT.sub("", value)))
     if words & OTHER_ARTICLES:
         return NEVER
@@ -125,9 +136,18 @@ def score(text: str, linked: int, around: float, heading: bool) -> float:
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text, scored, in page order."""
     out: list[Block] = []
-    open_elements = [Element("", 0, 0.0)]
+    open_elements = [Element("", 0.0, None, 0)]
+    still_open: Counter[str] = Counter()
     pieces: list[str] = []
-    linked, in_link, at, number = 0, False, 0, 0
+    # ``link`` is the number of elements around the link that is open, if any; it ends with them.
+    linked, link, at = 0, 0, 0
+
+    def leave(depth: int) -> None:
+        nonlocal link
+        still_open.subtract(e.name for e in open_elements[depth:])
+        del open_elements[depth:]
+        if link > depth:
+            link = 0
 
     def finish() -> None:
         nonlocal linked
@@ -136,8 +156,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             top = open_elements[-1]
             heading = len(top.name) == 2 and top.name[0] == "h" and top.name[1].isdigit()
-            path = tuple(e.number for e in open_elements)
-            out.append(Block(text, score(text, linked, top.surroundings, heading), path))
+            out.append(Block(text, score(text, linked, top.surroundings, heading), top))
         linked = 0
 
     def read(text: str) -> None:
@@ -145,7 +164,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             text = html.unescape(text) if "&" in text else text
             pieces.append(text)
-            linked += len(text.strip()) * in_link
+            linked += len(text.strip()) * (link > 0)
 
     while found := MARKUP.search(page, at):
         read(page[at : found.start()])
@@ -158,27 +177,34 @@ def blocks(page: str) -> list[Block]:
                 end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
                 if end or name != "head":
                     at = end.end() if end else len(page)
+        elif name in CONTROLS:
+            end = not closing and re.compile(rf"<(/?){name}\b[^>]*>", re.I).search(page, at)
+            if end and end[1]:
+                at = end.end()
         elif name == "a":
-            in_link = not closing
+            links = not closing and any(key.lower() == "href" for key, _ in ATTRIBUTE.findall(found[3]))
+            link = len(open_elements) if links else 0
         elif name == "br":
             pieces.append(" ")
         elif name in BLOCK or name in NEVER_ELEMENTS:
             finish()
             if closing:
-                for i in range(len(open_elements) - 1, 0, -1):
-                    if open_elements[i].name == name:
-                        del open_elements[i:]
-                        break
+                if still_open[name] > 0:
+                    depth = len(open_elements) - 1
+                    while open_elements[depth].name != name:
+                        depth -= 1
+                    leave(depth)
             elif name not in EMPTY:
                 ended = ENDS.get(name, {"p"})
                 for i in range(len(open_elements) - 1, 0, -1):
                     if open_elements[i].name in ended:
-                        del open_elements[i:]
+                        leave(i)
                     elif open_elements[i].name in SCOPES:
                         break
-                number += 1
-                around = surroundings(name, found[3], open_elements[-1].surroundings)
-                open_elements.append(Element(name, number, around))
+                outer = open_elements[-1]
+                around = surroundings(name, found[3], outer.surroundings)
+                open_elements.append(Element(name, around, outer, len(open_elements)))
+                still_open[name] += 1
     read(page[at:])
     finish()
     return out
@@ -186,12 +212,12 @@ def blocks(page: str) -> list[Block]:
 
 def closeness(a: Block, b: Block) -> float:
     """Falls with the number of elements between two blocks in the tree."""
-    shared = 0
-    for x, y in zip(a.path, b.path):
-        if x != y:
-            break
-        shared += 1
-    return CLOSENESS / max(1, len(a.path) + len(b.path) - 2 * shared)
+    x, y, between = a.element, b.element, 0
+    while x is not y and between < FAR:
+        if x.depth >= y.depth:
+            x, y = y, x
+        y, between = y.parent, between + 1
+    return CLOSENESS / max(1, between)
 
 
 def edges(found: list[Block]) -> list[tuple[int, int, float]]:
@@ -200,7 +226,7 @@ def edges(found: list[Block]) -> list[tuple[int, int, float]]:
     for i, block in enumerate(found):
         if i:
             out.append((i - 1, i, closeness(found[i - 1], block)))
-        parent = block.path[:-1]
+        parent = block.element.parent
         if last.get(parent, i - 1) != i - 1:
             out.append((last[parent], i, closeness(found[last[parent]], block)))
         last[parent] = i
@@ -283,7 +309,7 @@ def main_text(page: str | None) -> str:
 
 
 def extracted(pages: DataFrame, page: str = "html") -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_chars`` of every row; other columns are ignored."""
+    """``page_id``, ``url``, ``text`` and ``n_chars`` of every row, repeated rows included; other columns are ignored."""
     def extract(batch):
         texts = [main_text((data or b"").decode("utf-8", "replace")) for data in encoded_texts(batch.column(2))]
         return {

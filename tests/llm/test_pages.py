@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import random
+import tracemalloc
+
+import pytest
 
 from rentscope.llm import web_archive
 from rentscope.llm.page_text import extracted, main_text, source_side
@@ -44,6 +49,41 @@ def test_article_in_a_marked_wrapper():
         assert main_text(f"<body>{start}{story}{end}</body>") == "", start
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<article data-title="The hidden garden" data-id="menu-1">', "</article>"),
+    ("<a name=top><article>", "</article>"), ("<article><a name=top>", "</article>"),
+    ('<div><a href="/">Home<p></p></div><div class="post share-enabled">', "</div>"),
+    ('<div class="overflow-hidden">', "</div>"), ('<div class="js-comments-loaded">', "</div>"),
+])
+def test_marks_that_say_nothing_about_the_text(start, end):
+    more = " It goes on for a while, as the paragraphs of a story do, and says what happened next." * 3
+    story = f"<h1>A title</h1><p>The first paragraph of the <button>Copy</button>story, with a sentence to read.{more}</p>"
+    text = f"A title\nThe first paragraph of the story, with a sentence to read.{more}"
+    assert main_text(f"<body><nav><a href=x>News</a></nav>{start}{story}{end}<footer>(c)</footer></body>") == text
+
+
+def test_deeply_nested_pages_take_little_memory():
+    tracemalloc.start()
+    text = main_text("<article>" + "<div>One more sentence to read, as long as others are." * 40_000)
+    assert text.count("\n") == 39_999 and tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
+def test_minimum_cut_is_the_best_labelling():
+    pick = random.Random(1)
+    for _ in range(200):
+        n = pick.randint(1, 8)
+        scores = [pick.randint(-300, 300) / 100 for _ in range(n)]
+        joined = [(i, j, pick.randint(0, 150) / 100) for i in range(n) for j in range(i) if pick.random() < 0.4]
+
+        def cost(kept):
+            own = sum(abs(s) for s, k in zip(scores, kept) if (s > 0) != k)
+            return round(own + sum(w for a, b, w in joined if kept[a] != kept[b]), 6)
+
+        best = min(map(cost, itertools.product([False, True], repeat=n)))
+        assert cost(source_side(scores, joined)) == best
+
+
 def test_minimum_cut_follows_strong_neighbours():
     assert source_side([3, -0.5, 3], [(0, 1, 1.0), (1, 2, 1.0)]) == [True, True, True]
     assert source_side([-3, 0.5, -3], [(0, 1, 1.0), (1, 2, 1.0)]) == [False, False, False]
@@ -54,6 +94,7 @@ def test_extracted_rows(spark):
     pages = spark.createDataFrame([(1, None, PAGE, "x"), (2, "u", None, "y"), (None, "u", PAGE, "z")], "page_id long, url string, html string, text string")
     found = extracted(pages).collect()
     assert sorted(r["n_chars"] for r in found) == [0, len(main_text(PAGE)), len(main_text(PAGE))]
+    assert extracted(pages.where("false")).count() == 0
 
 
 def test_archives_come_back_whole(spark, monkeypatch):

@@ -19,8 +19,9 @@ def numbered(
     group_cols: list[str] | None = None,
     name: str = "position",
     materialized: bool = False,
+    kind: str = "int",
 ) -> DataFrame:
-    """Add ``name`` = 1-based position of each row within its group in ``order``.
+    """Add ``name`` = 1-based position of each row within its group in ``order``, as type ``kind``.
 
     ``order`` must make the order total (end it with a unique column), so that
     positions do not depend on partitioning. The sorted rows are checkpointed
@@ -57,7 +58,7 @@ def numbered(
         c = F.col(k).eqNullSafe(F.col(f"_o{i}"))
         cond = c if cond is None else cond & c
     out = sorted_rows.join(renamed, on=cond)
-    pos = (F.col("_mid") - F.col("_first_mid") + F.col("_offset") + 1).cast("int")
+    pos = (F.col("_mid") - F.col("_first_mid") + F.col("_offset") + 1).cast(kind)
     keep = [F.col(c) for c in df.columns]
     return out.select(*keep, pos.alias(name))
 

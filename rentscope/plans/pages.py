@@ -203,7 +203,7 @@ def extract_units(pages: DataFrame, fetch_date: dt.date) -> Extraction:
     units = X.unit_rows(X.plan_rows(kept), date_lit(fetch_date))
     order = [F.col(c).asc() for c in ("fetched_us", "fetch_id", "plan_pos", "unit_pos")]
     rows = units.select(*X.raw_text_columns(units), "fetched_us", "fetch_id", "plan_pos", "unit_pos")
-    numbered_rows = numbered(rows, order, name="_pos", materialized=True)
+    numbered_rows = numbered(rows, order, name="_pos", materialized=True, kind="bigint")
     out = numbered_rows.select(*UNIT_COLUMNS, (F.col("_pos") - 1).cast("bigint").alias("row_seq"))
     return Extraction(out, rejected)
 

@@ -132,7 +132,7 @@ def extract_from_parsed(parsed: DataFrame, fetch_dates: list[dt.date]) -> DataFr
     units = X.unit_rows(X.plan_rows(kept), F.col("fetch_date"))
     rows = units.select(*X.raw_text_columns(units), "fetch_date", "fetched_us", "fetch_id", "plan_pos", "unit_pos")
     order = [F.col(c).asc() for c in ("fetched_us", "fetch_id", "plan_pos", "unit_pos")]
-    out = numbered(rows, order, group_cols=["fetch_date"], name="_pos", materialized=True)
+    out = numbered(rows, order, group_cols=["fetch_date"], name="_pos", materialized=True, kind="bigint")
     return out.select(
         *UNIT_COLUMNS, (F.col("_pos") - 1).cast("bigint").alias("row_seq"),
         F.col("fetch_date").alias("snapshot_date"),

@@ -37,13 +37,15 @@ def shingles(text: Column) -> Column:
     return once(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), hashed)
 
 
+def kept(hashes: Column) -> Column:
+    """The distinct hashes below the limit in order, or the smallest one if none is below it."""
+    low = F.filter(hashes, lambda h: h < HIGHEST_KEPT)
+    least = F.filter(F.array(F.array_min(hashes)), lambda h: h.isNotNull())
+    return once(F.array_sort(F.array_distinct(low)), lambda own: F.when(F.size(own) > 0, own).otherwise(least))
+
+
 def sketch(text: Column) -> Column:
     """The kept hashes of a text in order, or its smallest hash if none is kept; empty without words."""
-    def kept(hashes: Column) -> Column:
-        low = F.filter(hashes, lambda h: h < HIGHEST_KEPT)
-        least = F.filter(F.array(F.array_min(hashes)), lambda h: h.isNotNull())
-        return once(F.array_sort(F.array_distinct(low)), lambda own: F.when(F.size(own) > 0, own).otherwise(least))
-
     return once(shingles(text), kept)
 
 
@@ -68,7 +70,7 @@ def containment(part: Column, whole: Column) -> Column:
 
 def merged(sketches: Column) -> Column:
     """The sketch of all texts of a group together, as an aggregate."""
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(sketches))))
+    return kept(F.flatten(F.collect_set(sketches)))
 
 
 def slices(df: DataFrame, key: str, count: int) -> Column:

@@ -182,7 +182,7 @@ def manifest(docs: DataFrame, fields: tuple[str, ...] = FIELDS) -> Manifest:
     levels, subroots = climbed(nodes)
 
     # The same once more over the tops of all sources.
-    ordered = numbered(subroots, [F.col("tree").asc()], materialized=True).checkpoint()
+    ordered = numbered(subroots, [F.col("tree").asc()], materialized=True, kind="bigint").checkpoint()
     upper = ordered.select(
         F.lit("").alias("tree"), (F.col("position") - 1).cast("long").alias("place"),
         F.lit(ordered.count()).cast("long").alias("size"), "digest",

@@ -271,5 +271,16 @@ def test_token_checksums(spark, documents, rows):
     assert [ids.tolist() for ids in encoder.encode(odd)] == [plain.encode(t, add_special_tokens=False).ids for t in odd]
 
 
+def test_merged_fingerprints_are_those_of_all_shingles(spark):
+    """Texts of three to five words, most of which have no hash below the limit."""
+    texts = [f"{a} {b} {c}" + " more words" * (a % 2) for a in range(8) for b in range(3) for c in range(2)]
+    rows = spark.createDataFrame([(i // 3, t) for i, t in enumerate(texts)], "part int, text string")
+    hashes = F.flatten(F.collect_list(fingerprints.shingles(F.col("text"))))
+    found = rows.groupBy("part").agg(
+        fingerprints.merged(fingerprints.sketch(F.col("text"))).alias("merged"), fingerprints.kept(hashes).alias("whole")
+    ).collect()
+    assert len(found) == 16 and all(r["merged"] == r["whole"] for r in found)
+
+
 def test_numbers_like_halves_are_not_letters():
     assert not any(language_id.LETTER.search(c) for c in "½²①Ⅷ1 _") and language_id.LETTER.search("é")

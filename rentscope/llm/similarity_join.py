@@ -12,8 +12,10 @@ frequent ones is taken, and pairs of neighbouring tokens are indexed instead of
 single ones: every token that one of two sets lacks breaks at most two pairs.
 
 Sets that share an index entry, directly or through others, form a family.
-Each family is verified exactly, in blocks of bounded size that report how many
-links each set has and enough of them to connect what is similar, never all pairs.
+Small families are verified whole. Large ones are cut into blocks of bounded
+size, and each set is compared with the blocks that hold one of its entries.
+Comparisons are exact; they report how many links each set has and enough of
+them to connect what is similar, never all pairs.
 """
 
 from __future__ import annotations
@@ -196,6 +198,50 @@ def connecting_links(names: np.ndarray, linked: np.ndarray) -> list[tuple]:
     return links
 
 
+def pairings(near: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Which sets are compared together: a row for each set (``node``) and each ``pairing`` of blocks it takes part in.
+
+    ``near`` has each ``set`` with its index entries (``entry``) and the ``hub``
+    of each entry, one of its sets; ``lengths`` has the ``length`` of each set.
+    Any two sets with a common entry meet in one pairing where they count: that
+    of their two blocks (``across``), or of their one ``block`` with itself.
+
+    A family too large for one block is cut by the smallest entry of each set,
+    which most near copies have in common. A set then only meets blocks that
+    hold one of its entries, so the work follows the shared entries and not the
+    square of the family, however far it reaches through chains of them.
+    """
+    members = components(near.select("set", "hub"))
+    families = members.unionByName(members.select(F.col("root").alias("node"), "root").distinct())
+    homes = near.groupBy(F.col("set").alias("node")).agg(F.min("entry").alias("home"))
+    room = F.greatest(F.count("*") / BLOCK, F.sum("length") / BLOCK_TOKENS)
+    placed = (
+        families.join(homes, "node").join(lengths.select(F.col("set").alias("node"), "length"), "node").checkpoint()
+    )
+    blocks = placed.groupBy("root").agg(F.ceil(room).cast("int").alias("blocks"))
+    # A home that holds much of its family is dealt over as many blocks as it fills half.
+    parts = placed.groupBy("root", "home").agg(F.ceil(2 * room).alias("parts"))
+    own = F.pmod(F.xxhash64("home") + F.pmod(F.xxhash64("node"), F.col("parts")), F.col("blocks")).cast("int")
+    placed = (
+        placed.join(parts, ["root", "home"]).join(blocks, "root")
+        .select("node", "root", (F.col("blocks") > 1).alias("large"), own.alias("block"))
+        .checkpoint()
+    )
+    entries = near.join(placed.where("large"), F.col("set") == F.col("node")).select("node", "entry", "block")
+    holding = entries.groupBy("entry").agg(F.array_sort(F.collect_set("block")).alias("holding"))
+    met = entries.join(holding, "entry").groupBy("node").agg(
+        F.array_distinct(F.flatten(F.collect_set("holding"))).alias("met")
+    )
+    return (
+        placed.join(met, "node", "left")
+        .withColumn("other", F.explode(F.coalesce("met", F.array("block"))))
+        .select(
+            "node", "block", "large", (F.col("block") != F.col("other")).alias("across"),
+            F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("pairing"),
+        )
+    )
+
+
 def similar_sets(shared: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between similar sets that are not equal, enough to connect each group of them.
 
@@ -225,31 +271,16 @@ def similar_sets(shared: DataFrame, copies: DataFrame, percent: int) -> DataFram
     entries = map_batches(candidates, index, "set long, entry long").checkpoint()
     hubs = entries.groupBy("entry").agg(F.min("set").alias("hub"), F.max("set").alias("_last")).where("hub <> _last")
     near = entries.join(hubs.select(F.col("entry").alias("_entry"), "hub"), F.col("entry") == F.col("_entry"))
-    members = components(near.select("set", "hub"))
-    families = members.unionByName(members.select(F.col("root").alias("node"), "root").distinct())
-    lengths = candidates.select(F.col("set").alias("node"), F.size("tokens").alias("_tokens"))
-    blocks = F.greatest(F.count("*") / BLOCK, F.sum("_tokens") / BLOCK_TOKENS)
-    sizes = families.join(lengths, "node").groupBy("root").agg(F.ceil(blocks).cast("int").alias("blocks"))
-
-    # Each set goes to the pairings of its own block with every block of its family.
-    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    grouped = (
-        candidates.join(
-            families.join(sizes, "root").join(copies.select(F.col("set").alias("node"), "copies"), "node"),
-            F.col("set") == F.col("node"),
-        )
-        .withColumn("_own", own)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "set", "size", "tokens", "copies", F.col("_own").alias("block"), (F.col("_own") != F.col("_other")).alias("across"),
-            F.xxhash64("root", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("pairing"),
-            (F.col("blocks") > 1).alias("_large"),
-        )
+    lengths = candidates.select("set", F.size("tokens").alias("length"))
+    grouped = candidates.join(
+        pairings(near.select("set", "entry", "hub"), lengths)
+        .join(copies.select(F.col("set").alias("node"), "copies"), "node"),
+        F.col("set") == F.col("node"),
     )
     total = candidates.agg(F.sum(F.size("tokens"))).first()[0] or 0
     tasks = 16 + total // TOKENS_AT_ONCE
     # Small families share a task; each pairing of blocks of a large one has its own.
-    task = F.when(F.col("_large"), F.col("pairing")).otherwise(F.pmod("pairing", F.lit(tasks)))
+    task = F.when(F.col("large"), F.col("pairing")).otherwise(F.pmod("pairing", F.lit(tasks)))
 
     def verify(table: pa.Table) -> pa.Table:
         columns = ["set", "size", "tokens", "pairing", "copies", "block", "across"]

@@ -95,6 +95,37 @@ def test_similar_sets_share_an_index_entry(percent):
         assert len(np.intersect1d(*entries))
 
 
+def pairings_of(spark, monkeypatch, held, block):
+    """The pairings of sets whose entries are given, with blocks of so many sets."""
+    monkeypatch.setattr(similarity_join, "BLOCK", block)
+    hubs = {e: min(s for s, own in held.items() if e in own) for own in held.values() for e in own}
+    near = spark.createDataFrame([(s, e, hubs[e]) for s, own in held.items() for e in own], "set long, entry long, hub long")
+    lengths = spark.createDataFrame([(s, 1) for s in held], "set long, length int")
+    return similarity_join.pairings(near, lengths).collect()
+
+
+def test_sets_with_a_common_entry_are_compared_once(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    held = {s: {0} if s < 25 else set(random.integers(0, 30, 3).tolist()) for s in range(90)}
+    together = {}
+    for r in pairings_of(spark, monkeypatch, held, 8):
+        together.setdefault(r["pairing"], []).append(r)
+    met = {}
+    for part in together.values():
+        for a in part:
+            for b in part:
+                if a["node"] < b["node"] and (not a["across"] or a["block"] != b["block"]):
+                    met[a["node"], b["node"]] = met.get((a["node"], b["node"]), 0) + 1
+    assert set(met.values()) == {1}
+    assert {(a, b) for a in held for b in held if a < b and held[a] & held[b]} <= set(met)
+
+
+def test_a_chain_of_sets_is_not_compared_as_a_whole(spark, monkeypatch):
+    # Set i shares an entry with the next one alone, but all are connected.
+    found = pairings_of(spark, monkeypatch, {i: {i, i + 1} for i in range(1, 1000)}, 10)
+    assert len({r["node"] for r in found}) == 999 and len(found) <= 3 * 999  # as a whole: 999 times 100 blocks
+
+
 def test_one_of_each_group_stays(documents):
     kept = similarity_join.one_of_each(documents.unionByName(documents), 5, 80)
     assert kept.columns == documents.columns

@@ -96,16 +96,21 @@ def shared_tokens(docs: DataFrame, text: str, words: int, ranges: int) -> DataFr
 
     def packed(own: dict[int, np.ndarray]) -> pa.RecordBatch:
         names, sizes = np.array(list(own), np.int64), np.array([len(t) for t in own.values()], np.uint32)
-        tokens, owner = np.concatenate(list(own.values())), np.repeat(np.arange(len(names)), sizes)
+        tokens, owner = np.concatenate(list(own.values())), np.repeat(np.arange(len(names), dtype=np.uint32), sizes)
+        own.clear()
         order = np.argsort(tokens)
         tokens, owner = tokens[order], owner[order]
+        del order
         place = (tokens * U64(ranges)) >> U64(48) if ranges < 1 << 16 else tokens // U64(2**48 // ranges + 1)
+        starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+        places = place[starts].tolist()
+        del place
         columns = ([], [], [], [], [])
-        for part in np.split(np.arange(len(tokens)), np.flatnonzero(np.diff(place)) + 1):
-            there, at = np.unique(owner[part], return_inverse=True)
-            small = tokens[part].view(np.uint8).reshape(-1, 8)[:, :6]
+        for number, start, end in zip(places, starts, np.r_[starts[1:], len(tokens)]):
+            there, at = np.unique(owner[start:end], return_inverse=True)
+            small = tokens[start:end].view(np.uint8).reshape(-1, 8)[:, :6]
             row = (
-                int(place[part[0]]), np.ascontiguousarray(small.T).tobytes(), at.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(),
+                number, np.ascontiguousarray(small.T).tobytes(), at.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(),
                 names[there].tobytes(), sizes[there].tobytes(),
             )
             for column, value in zip(columns, row):

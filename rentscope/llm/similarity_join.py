@@ -275,7 +275,7 @@ def similar_sets(shared: DataFrame, copies: DataFrame, percent: int) -> DataFram
 
     entries = map_batches(candidates, index, "set long, entry long").checkpoint()
     hubs = entries.groupBy("entry").agg(F.min("set").alias("hub"), F.max("set").alias("_last")).where("hub <> _last")
-    near = entries.join(hubs.select(F.col("entry").alias("_entry"), "hub"), F.col("entry") == F.col("_entry"))
+    near = entries.join(hubs.select(F.col("entry").alias("_entry"), "hub"), F.col("entry") == F.col("_entry")).checkpoint()
     lengths = candidates.select("set", F.size("tokens").alias("length"))
     grouped = candidates.join(
         pairings(near.select("set", "entry", "hub"), lengths)

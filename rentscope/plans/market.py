@@ -1,5 +1,5 @@
 """Jobs that show how the rental market moves: vacancies, rent index, time on the market,
-similar homes, and properties that came back under another id."""
+similar homes, properties that came back under another id, and dates on which rents shifted."""
 
 from __future__ import annotations
 
@@ -11,14 +11,19 @@ from rentscope.operators.clean import loaded_rows
 from rentscope.operators.history import last_row_per_key
 from rentscope.operators.nearest import nearest
 from rentscope.operators.rent_index import rent_index as index_of
+from rentscope.operators.shifts import level_shifts
 from rentscope.plans.changes import latest_units
 from rentscope.plans.cleaning_sql import CLEAN_CTE
 from rentscope.plans.common import clean_history
 from rentscope.plans.pages import all_listing_pages
+from rentscope.plans.rankings import NEIGHBORHOOD_PRICE_HISTORY_SQL, neighborhood_price_history
 from rentscope.session import shared_dir
 from rentscope.sources.tables import present_dates, raw_unit_rows
 
 SIMILAR = 5
+# Stored dates compared on each side of a shift in rents, and the least change in percent.
+SHIFT_DATES = 5
+SHIFT_PERCENT = 2
 # Shares of homes still listed within this of a half count as a half.
 ROUNDING = 1e-9
 
@@ -242,3 +247,34 @@ def relisted_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.join(shared, "new_id", "left").select(
         "new_id", "old_id", "last_seen", "first_seen", F.coalesce("shared", F.lit(0)).cast("long").alias("shared_units")
     )
+
+
+def rent_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates on which a neighborhood's rents per square foot moved to another level and stayed there.
+
+    The day-to-day change says little, as single listings move it. Here every one
+    of the stored dates before a shift was cheaper, or dearer, than all those after it.
+    """
+    history = neighborhood_price_history(spark, tables_dir).withColumnRenamed("ingested_at", "shifted_at")
+    return level_shifts(history, ["neighborhood"], "shifted_at", "avg_price_per_sqft", SHIFT_DATES, SHIFT_PERCENT)
+
+
+RENT_SHIFTS_SQL = f"""WITH numbered AS (
+  SELECT neighborhood, ingested_at, avg_price_per_sqft AS price,
+    row_number() OVER (PARTITION BY neighborhood ORDER BY ingested_at) AS n
+  FROM ({NEIGHBORHOOD_PRICE_HISTORY_SQL}) WHERE avg_price_per_sqft IS NOT NULL),
+sides AS (
+  SELECT a.neighborhood, a.ingested_at, a.n,
+    list(b.price) FILTER (b.n < a.n) AS before, list(b.price) FILTER (b.n >= a.n) AS after
+  FROM numbered a JOIN numbered b
+    ON a.neighborhood = b.neighborhood AND b.n BETWEEN a.n - {SHIFT_DATES} AND a.n + {SHIFT_DATES - 1}
+  GROUP BY ALL HAVING count(*) = {2 * SHIFT_DATES}),
+shifts AS (
+  SELECT neighborhood, ingested_at, n, list_sum(before) AS b, list_sum(after) AS a, abs(a - b) AS size FROM sides
+  WHERE (list_max(before) < list_min(after) OR list_min(before) > list_max(after))
+    AND 100 * abs(list_sum(after) - list_sum(before)) >= {SHIFT_PERCENT} * list_sum(before))
+SELECT neighborhood, ingested_at AS shifted_at, CAST(b AS DOUBLE) / {SHIFT_DATES} AS level_before,
+  CAST(a AS DOUBLE) / {SHIFT_DATES} AS level_after
+FROM shifts s WHERE NOT EXISTS (
+  FROM shifts o WHERE o.neighborhood = s.neighborhood AND o.n <> s.n AND abs(o.n - s.n) < {SHIFT_DATES}
+    AND (o.size > s.size OR o.size = s.size AND o.n < s.n))"""

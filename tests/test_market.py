@@ -10,7 +10,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from rentscope.operators import nearest, rent_index
+from rentscope.operators import nearest, rent_index, shifts
 from rentscope.plans import market
 from support import assert_same_rows
 
@@ -18,6 +18,7 @@ JOBS = {
     "vacancies": (market.vacancy_rates, market.VACANCY_RATES_SQL),
     "time": (market.time_on_market, market.TIME_ON_MARKET_SQL),
     "similar": (market.similar_units, market.SIMILAR_UNITS_SQL),
+    "shifts": (market.rent_shifts, market.RENT_SHIFTS_SQL),
 }
 
 
@@ -98,3 +99,21 @@ def test_replaced_properties_match_all_pairs(spark):
             old = min(gone)[1]
             want.add((new, old, max(dates[old]), min(dates[new])))
     assert {tuple(r) for r in market.replaced_properties(frame).collect()} == want and len(want) > 10
+
+
+def test_level_shifts(spark):
+    series = {
+        "up and down": [10, 11, 10, 11, 20, 21, 20, 21, 5, 6, 5, 6],
+        "one odd day": [10, 11, 10, 11, 30, 10, 11, 10, 11, 10],
+        "small change": [1000, 1001, 1000, 1005, 1006, 1005],
+        "with gaps": [10, None, 10, 10, None, 8, 8, None, 8],
+        "too short": [1, 1, 9, 9],
+        None: [3, 3, 3, 4, 4, 4],
+    }
+    rows = [(name, i, v if v is None else Decimal(v)) for name, values in series.items() for i, v in enumerate(values)]
+    frame = spark.createDataFrame(rows, "name string, day int, price decimal(12,2)")
+    found = shifts.level_shifts(frame, ["name"], "day", "price", 3, 2).collect()
+    assert {(r["name"], r["day"]): (round(r["level_before"], 3), round(r["level_after"], 3)) for r in found} == {
+        ("up and down", 4): (10.667, 20.333), ("up and down", 8): (20.667, 5.333), ("with gaps", 5): (10, 8), (None, 3): (3, 4),
+    }
+    assert shifts.level_shifts(frame.where("day < 0"), ["name"], "day", "price", 3, 2).count() == 0

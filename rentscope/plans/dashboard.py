@@ -76,9 +76,7 @@ SELECT row_seq, url, name, address, built, units, stories, unit_no, unit_beds, u
 
 def saved_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every saved search run on the latest units: rooms and rent, then its own sort."""
-    pairs = search.match_searches(latest_units(spark, tables_dir), saved_searches(spark, tables_dir))
-    ordered = numbered(pairs, search.per_search_order(), group_cols=["search_id"])
-    return ordered.select("search_id", "position", "row_seq", "id", "unit_no")
+    return search.search_results(latest_units(spark, tables_dir), saved_searches(spark, tables_dir))
 
 
 _SORT_KEY = """CASE s.sort_column

@@ -9,8 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from rentscope.operators import search
 from rentscope.operators.ordering import numbered
 from rentscope.plans import dashboard
+from rentscope.schema import clean_type
 from support import assert_same_rows
 from tables import raw_row, write_tables
 
@@ -119,3 +121,29 @@ SQL_JOBS = [
 def test_jobs_match_sql(spark, tables_small, tables_odd, job, sql):
     for folder in (tables_small, tables_odd):
         assert_same_rows(job(spark, folder), sql, folder)
+
+
+def test_results_over_many_blocks_are_not_shuffled(spark, monkeypatch):
+    # Made-up units and searches: rents repeat, so ties and rent bounds fall on both sides of block ends.
+    monkeypatch.setattr(search, "BLOCK", 7)
+    units = spark.range(100).select(
+        F.format_string("p%02d", F.col("id") % 9).alias("id"), F.col("id").alias("row_seq"),
+        *[F.lit(None).cast(clean_type(c)).alias(c) for c in search.LISTING_COLUMNS if c not in ("unit_no", "unit_beds", "unit_price")],
+        F.col("id").cast("string").alias("unit_no"), (F.col("id") % 4).cast("decimal(3,1)").alias("unit_beds"),
+        (F.col("id") % 13 * 100).cast("decimal(10,2)").alias("unit_price"),
+    )
+    searches = spark.createDataFrame(
+        [(1, "X", "X", None, None, "unit_price", True), (2, "2", "X", 300, 900, "unit_price", False)],
+        "search_id long, beds string, baths string, rent_min int, rent_max int, sort_column string, sort_desc boolean",
+    )
+    found = search.search_results(units, searches)
+    rows = units.collect()
+    want = [
+        sorted(rows, key=lambda u: (-u.unit_price, u.id, u.unit_no)),
+        sorted((u for u in rows if u.unit_beds == 2 and 300 <= u.unit_price <= 900), key=lambda u: (u.unit_price, u.id, u.unit_no)),
+    ]
+    assert sorted((r.search_id, r.position, r.row_seq) for r in found.collect()) == [
+        (s, n, u.row_seq) for s, kept in enumerate(want, 1) for n, u in enumerate(kept, 1)
+    ]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")] and "Join" not in plan[: plan.index("Generate")]

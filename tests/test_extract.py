@@ -6,10 +6,13 @@ All page content here is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import gc
 
+import pyarrow as pa
 import pytest
 
-from rentscope.functions.html import Selector, parse
+from rentscope.functions.html import Element, Selector, extract_page, parse
+from rentscope.operators import extract as X
 from rentscope.plans import pages
 from tables import write_tables
 
@@ -167,3 +170,25 @@ def test_selector_engine():
     assert len(Selector.compile("span").select(root)) == 2
     with pytest.raises(ValueError):
         Selector.compile("div:hover")
+
+
+def test_a_parsed_page_is_freed_at_once():
+    spec = X.LISTING_PAGE_SPEC.compiled()
+    gc.collect()
+    gc.disable()
+    try:
+        assert extract_page(plan_html([unit_html()]), spec)["plans"]
+        assert not any(isinstance(x, Element) for x in gc.get_objects())
+    finally:
+        gc.enable()
+
+
+def test_fields_leave_a_batch_a_few_pages_at_a_time():
+    page = pa.struct([("plans", pa.list_(pa.struct([("beds", pa.list_(pa.string()))])))])
+    batch = pa.record_batch({"fetch_id": list(range(100)), "html": [plan_html([unit_html()])] * 99 + [None]})
+    schema = pa.schema([("fetch_id", pa.int64()), ("page", page)])
+    parts = list(X.parsed_slices(batch, "html", ["fetch_id"], X.LISTING_PAGE_SPEC.compiled(), schema))
+    assert max(p.num_rows for p in parts) <= X.PAGES_AT_ONCE < 100
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [r["fetch_id"] for r in rows] == list(range(100))
+    assert rows[0]["page"]["plans"] == [{"beds": ["2 Beds"]}] and rows[99]["page"] is None

@@ -1,9 +1,10 @@
 """Alerts for saved searches while listings arrive: a match cheaper than all before it.
 
-Within a micro-batch the offers to a search are first reduced to the cheapest of
-each arrival time. What is kept between batches are two offers for each search:
-the cheapest of its last arrival time, and the cheapest before that. So a time
-whose rows are split over two batches gives the same alerts.
+Within a micro-batch only those offers to a search are looked up that are no dearer
+than all before them, the cheapest of each arrival time. What is kept between
+batches are two offers for each search: the cheapest of the last such time, and
+the cheapest before that. So a time whose rows are split over two batches gives
+the same alerts.
 
 Alerts and kept offers are written under the number of the batch, so a batch
 that runs again after a stop replaces what it wrote.
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.operators import search
 from rentscope.operators.clean import type_rows
+from rentscope.operators.record_lows import record_lows
 from rentscope.sources.store import path_exists
 from rentscope.streaming.ingest import raw_stream
 
@@ -27,16 +28,12 @@ ALERT = ["search_id", "landed_at", "snapshot_date", "row_seq", "id", "unit_no",
 
 
 def cheapest_offers(rows: DataFrame, searches: DataFrame) -> DataFrame:
-    """``search_id``, ``landed_at`` and the cheapest ``offer`` of raw rows, since the search exists."""
+    """``search_id``, ``landed_at`` and the cheapest ``offer`` of raw rows, since the search exists.
+
+    Times at which a search got only dearer offers than before are left out.
+    """
     priced = type_rows(rows).where("id IS NOT NULL AND unit_no IS NOT NULL AND unit_price IS NOT NULL")
-    created = searches.select(F.col("search_id").alias("_search"), "created_at")
-    return (
-        search.match_searches(priced, searches)
-        .join(created, F.col("search_id") == F.col("_search"))
-        .where("landed_at >= created_at")
-        .groupBy("search_id", "landed_at")
-        .agg(F.min(F.struct(*OFFER)).alias("offer"))
-    )
+    return record_lows(priced, searches)
 
 
 def with_earlier_price(offers: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rentscope.operators.clean import type_rows
+from rentscope.operators.record_lows import positions_of_lows
 from rentscope.plans import changes, pages, store_jobs
-from rentscope.sources.tables import raw_unit_rows, saved_searches
+from rentscope.sources.tables import raw_rows_frame, raw_unit_rows, saved_searches
 from rentscope.streaming import jobs, offers
 from support import assert_same_rows
 
@@ -61,13 +63,39 @@ def test_best_offer_alerts(spark, tables_small):
     assert any(row[-1] for row in want)
 
 
+def test_dearer_offers_are_not_kept_for_each_search(spark):
+    rows = spark.range(300).selectExpr(
+        "'a' AS id", "CAST(id AS STRING) AS unit_no", "'u' AS url", "'1' AS unit_beds", "'1' AS unit_baths",
+        "CAST(1000 + id - 500 * (id DIV 200) AS STRING) AS unit_price", "DATE '2025-02-01' AS snapshot_date", "id AS row_seq",
+        "timestamp_seconds(1738400000 + 60 * id) AS landed_at",
+    )
+    searches = spark.range(20).selectExpr(
+        "id AS search_id", "'X' AS beds", "'1' AS baths", "CAST(NULL AS INT) AS rent_min", "CAST(NULL AS INT) AS rent_max",
+        "timestamp_seconds(1738400000) AS created_at",
+    )
+    found = offers.cheapest_offers(raw_rows_frame(rows), searches).select("search_id", "offer.row_seq").collect()
+    assert sorted(map(tuple, found)) == [(s, r) for s in range(20) for r in (0, 200)]
+
+
+def test_positions_of_lows_equal_a_search_one_by_one():
+    draw = np.random.default_rng(7)
+    prices = draw.integers(0, 400, 1000)
+    first, low, high = draw.integers(0, 1001, 300), draw.integers(-50, 300, 300), draw.integers(0, 500, 300)
+    want = []
+    for s in range(300):
+        lowest = high[s]
+        for at in range(first[s], 1000):
+            if low[s] <= prices[at] < lowest:
+                lowest = prices[at]
+                want.append((s, at))
+    assert sorted(zip(*(part.tolist() for part in positions_of_lows(prices, first, low, high)))) == want
+
+
 def test_an_arrival_time_split_over_batches(spark, tmp_path):
     schema = (
         "id string, unit_no string, url string, unit_beds string, unit_baths string, unit_price string, "
         "snapshot_date date, row_seq long, landed_at timestamp"
     )
-    from rentscope.sources.tables import raw_rows_frame
-
     searches = spark.sql(
         "SELECT 1L AS search_id, 'X' AS beds, 'X' AS baths, NULL AS rent_min, NULL AS rent_max, 'name' AS sort_column, "
         "false AS sort_desc, TIMESTAMP '2025-01-01' AS created_at"

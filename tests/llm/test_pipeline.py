@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import prose
+from .conftest import prose
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
